@@ -35,7 +35,7 @@ def replicate(df: DataFrame, copies: str) -> DataFrame:
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / COPY_CHUNK).cast("long")))
     )
     sized = chunked.withColumn("_size", F.least(F.lit(COPY_CHUNK).cast("long"), n - F.col("_chunk") * COPY_CHUNK))
-    spread = sized.repartition()
+    spread = sized.repartition(*[F.col(c) for c in sized.columns])
     return (
         spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
         .drop("_chunk", "_size", "_copy", copies)

@@ -23,7 +23,7 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
     """
     qualified = f"{_ident(database)}.{_ident(table)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"{qualified}"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(path)}")
         spark.catalog.refreshTable(f"{database}.{table}")
     else:
