@@ -1,9 +1,9 @@
 """Money expressions: currency stripping, lenient integer cast, audit units.
 
 Spark 4 runs with ANSI mode on, where ``cast('150.00' as int)`` raises. The
-lenient cast below validates the text with a pattern first and takes the
-integer part textually, so it never raises, never rounds and needs no change
-to the session's ANSI setting.
+lenient cast below validates the text with a pattern first and casts the
+integer part with ``try_cast``, so it never raises, never rounds and needs no
+change to the session's ANSI setting.
 """
 
 from __future__ import annotations
@@ -17,13 +17,9 @@ from lodgeflow.functions.text import ASCII_WHITESPACE, as_column
 # most one dot and at least one digit, optional spaces.
 LENIENT_NUMBER = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *$"
 
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
-
 # Characters the audit deletes before reading an amount: all but ASCII letters,
 # digits and ASCII white space.
 AUDIT_MONEY_DELETE = f"[^a-zA-Z0-9{ASCII_WHITESPACE}]"
-AUDIT_MONEY_EDGES = f"^[{ASCII_WHITESPACE}]+|[{ASCII_WHITESPACE}]+$"
 
 
 def strip_currency(c: str | Column, symbol: str = "$") -> Column:
@@ -37,14 +33,16 @@ def lenient_int_cast(c: str | Column) -> Column:
     ``'150.00'`` -> 150, ``' 75.50 '`` -> 75, ``'-5.99'`` -> -5, ``'.50'`` -> 0,
     ``'+7'`` -> 7; ``'1,250.00'``, ``'1e3'``, ``'.'``, ``''``, NULL and values
     outside the 32-bit range give NULL.
+
+    One pattern test validates the text; the integer part is then the text
+    before the dot, cast exactly (``try_cast`` gives NULL past 32 bits), and
+    an integer part without digits (``'.50'``, ``'-.5'``) is zero.
     """
     text = as_column(c)
-    digits = F.regexp_extract(text, "^ *[+-]?0*([0-9]*)", 1)
-    magnitude = F.when(digits == "", F.lit(0).cast("long")).otherwise(digits.try_cast("long"))
-    negative = F.regexp_extract(text, "^ *([+-]?)", 1) == "-"
-    value = F.when(negative, -magnitude).otherwise(magnitude)
-    valid = text.rlike(LENIENT_NUMBER) & (F.length(digits) <= 10) & value.between(INT_MIN, INT_MAX)
-    return F.when(valid, value.cast("int"))
+    whole = F.substring_index(text, ".", 1)
+    has_digits = F.translate(whole, "+- ", "") != ""
+    value = F.when(has_digits, whole.try_cast("int")).otherwise(F.lit(0))
+    return F.when(text.rlike(LENIENT_NUMBER), value)
 
 
 def money_to_units(c: str | Column) -> Column:
@@ -52,9 +50,9 @@ def money_to_units(c: str | Column) -> Column:
     cents and divide by 100, truncating. ``'$1,250.00'`` -> 1250, ``'-$5.99'`` -> 5.
 
     Two decimals are assumed and the sign is lost. NULL, ``''``, letters left
-    over, inner white space or more than 64 bits give NULL.
+    over, inner white space or more than 64 bits give NULL. After the
+    deletion only letters, digits and ASCII white space remain, and the cast
+    itself ignores white space at both ends.
     """
-    kept = F.regexp_replace(as_column(c), AUDIT_MONEY_DELETE, "")
-    core = F.regexp_replace(kept, AUDIT_MONEY_EDGES, "")
-    cents = F.when(core.rlike("^[0-9]+$"), core.try_cast("long"))
+    cents = F.regexp_replace(as_column(c), AUDIT_MONEY_DELETE, "").try_cast("long")
     return F.call_function("div", cents, F.lit(100).cast("long"))

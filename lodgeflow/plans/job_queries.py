@@ -93,10 +93,13 @@ def landed_reviews(spark: SparkSession, folder: str) -> DataFrame:
 LANDED_REVIEWS_SQL = f"SELECT {q.filled_select(REVIEWS.columns)} FROM reviews"
 
 
-def _cleaned(spark: SparkSession, folder: str, label: str, specs: Sequence[DatasetSpec]) -> Warehouse:
+def _cleaned(
+    spark: SparkSession, folder: str, label: str, specs: Sequence[DatasetSpec], quarantine: bool = False
+) -> Warehouse:
+    """Land the tables and run each dataset's job; the side output only when asked for."""
     warehouse = landed(spark, folder, label, [s.name for s in specs])
     for spec in specs:
-        run_etl(spark, spec, warehouse)
+        run_etl(spark, spec, warehouse, quarantine=quarantine)
     return warehouse
 
 
@@ -125,19 +128,19 @@ def curated_calendar_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The listings job's curated table."""
-    warehouse = _cleaned(spark, folder, "clean_listings", [LISTINGS])
+    warehouse = _cleaned(spark, folder, "clean_listings", [LISTINGS], quarantine=True)
     return spark.table(f"{warehouse.database}.{LISTINGS.table}")
 
 
 def cleaned_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar job's curated table."""
-    warehouse = _cleaned(spark, folder, "clean_calendar", [CALENDAR])
+    warehouse = _cleaned(spark, folder, "clean_calendar", [CALENDAR], quarantine=True)
     return curated(spark, warehouse, CALENDAR)
 
 
 def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews job's curated table."""
-    warehouse = _cleaned(spark, folder, "clean_reviews", [REVIEWS])
+    warehouse = _cleaned(spark, folder, "clean_reviews", [REVIEWS], quarantine=True)
     return curated(spark, warehouse, REVIEWS)
 
 
@@ -204,13 +207,13 @@ def merged_raw_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar job's side table of dropped or damaged raw rows."""
-    warehouse = _cleaned(spark, folder, "quarantine_calendar", [CALENDAR])
+    warehouse = _cleaned(spark, folder, "quarantine_calendar", [CALENDAR], quarantine=True)
     return read_table(spark, warehouse, CALENDAR.quarantine_table)
 
 
 def quarantined_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The listings job's side table of dropped raw rows."""
-    warehouse = _cleaned(spark, folder, "quarantine_listings", [LISTINGS])
+    warehouse = _cleaned(spark, folder, "quarantine_listings", [LISTINGS], quarantine=True)
     return read_table(spark, warehouse, LISTINGS.quarantine_table)
 
 

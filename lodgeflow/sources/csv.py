@@ -18,10 +18,9 @@ from lodgeflow.operators.rows import blanks_to_empty
 # Options shared by the raw-zone writer and reader (RFC 4180 style quoting).
 QUOTING = {"header": "true", "quote": '"', "escape": '"'}
 
-# The writer must not trim values; quoting every field keeps carriage returns
-# and padding spaces intact whatever the value holds.
-WRITE_OPTIONS = {**QUOTING, "quoteAll": "true", "ignoreLeadingWhiteSpace": "false",
-                 "ignoreTrailingWhiteSpace": "false"}
+# The writer must not trim values. It quotes a value only when it holds a
+# delimiter, a quote or a line break, which keeps files small.
+WRITE_OPTIONS = {**QUOTING, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def dataset_folder(root: str, name: str) -> str:
