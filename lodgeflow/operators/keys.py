@@ -59,9 +59,12 @@ def null_marked_row(columns: Sequence[str]) -> Column:
     """A struct that tells NULL apart from every value in every position.
 
     Hashing a struct skips NULL fields, so ``(NULL, 'a')`` and ``('a', NULL)``
-    would hash alike; a leading NULL bitmap keeps them apart.
+    would hash alike; a leading integer NULL bitmap keeps them apart.
     """
-    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    mask = reduce(
+        lambda a, b: a + b,
+        [F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, c in enumerate(columns)],
+    )
     return F.struct(mask.alias("_nulls"), *[F.col(c) for c in columns])
 
 

@@ -110,15 +110,16 @@ def upsert_by_key(
 def upsert_metrics(target: DataFrame, batch_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What a merge does, by key: inserted, replaced and kept keys, plus totals.
 
-    One full outer join of the two key sets (each one row per key) and one
-    aggregate; nothing is collected.
+    The two key sets are tagged, unioned and grouped by key once (partial
+    aggregation before the shuffle), then counted; nothing is collected.
     """
-    t = target.select(*keys).distinct().withColumn("_in_target", F.lit(1))
-    b = batch_rows.select(*keys).distinct().withColumn("_in_batch", F.lit(1))
-    both = t.join(b, list(keys), "full_outer")
-    in_t = F.col("_in_target").isNotNull()
-    in_b = F.col("_in_batch").isNotNull()
-    return both.agg(
+    tagged = target.select(*keys, F.lit(1).alias("_t"), F.lit(0).alias("_b")).unionByName(
+        batch_rows.select(*keys, F.lit(0).alias("_t"), F.lit(1).alias("_b"))
+    )
+    per_key = tagged.groupBy(*keys).agg(F.max("_t").alias("_t"), F.max("_b").alias("_b"))
+    in_t = F.col("_t") == 1
+    in_b = F.col("_b") == 1
+    return per_key.agg(
         F.count_if(in_t).alias("target_keys"),
         F.count_if(in_b).alias("batch_keys"),
         F.count_if(in_b & ~in_t).alias("inserted"),

@@ -64,17 +64,33 @@ def landed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Land listings, calendar and reviews; rows written and rows read back per table."""
     specs = (LISTINGS, CALENDAR, REVIEWS)
     warehouse = landed(spark, folder, "land", [s.name for s in specs])
+    return side_by_side(
+        "dataset",
+        [(s.name, "rows_written", read_raw(spark, folder, s.name)) for s in specs]
+        + [(s.name, "rows_read_back", raw_export(spark, warehouse, s)) for s in specs],
+    )
+
+
+def side_by_side(label: str, counts: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
+    """Row counts of several tables as columns of one row per name.
+
+    Each ``(name, column, df)`` contributes ``count(df)`` to ``column`` of
+    the row for ``name``; the counts are unioned and grouped, not joined.
+    """
+    columns = list(dict.fromkeys(c for _, c, _ in counts))
     parts = [
-        read_raw(spark, folder, s.name).agg(F.count(F.lit(1)).alias("rows_written"))
-        .select(F.lit(s.name).alias("dataset"), "rows_written")
-        .join(
-            raw_export(spark, warehouse, s).agg(F.count(F.lit(1)).alias("rows_read_back"))
-            .select(F.lit(s.name).alias("dataset"), "rows_read_back"),
-            "dataset",
-        )
-        for s in specs
+        df.agg(F.count(F.lit(1)).alias("_n")).select(
+            F.lit(name).alias(label), *[(F.col("_n") if c == column else F.lit(None).cast("long")).alias(c)
+                                        for c in columns])
+        for name, column, df in counts
     ]
-    return reduce(DataFrame.union, parts)
+    merged = reduce(DataFrame.unionByName, parts)
+    order = list(dict.fromkeys(name for name, _, _ in counts))
+    return (
+        merged.groupBy(label).agg(*[F.max(c).cast("long").alias(c) for c in columns])
+        .withColumn("_order", F.array_position(F.array(*[F.lit(n) for n in order]), F.col(label)))
+        .orderBy("_order").drop("_order")
+    )
 
 
 LANDED_TABLES_SQL = " UNION ALL ".join(
@@ -147,17 +163,12 @@ def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def cleaned_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the listings job, then the calendar job; input and written rows of each."""
     warehouse = landed(spark, folder, "clean_all", ["listings", "calendar"])
-    parts = []
+    counts = []
     for spec in (LISTINGS, CALENDAR):
         run_etl(spark, spec, warehouse)
-        raw_rows = read_raw(spark, folder, spec.name).agg(F.count(F.lit(1)).alias("raw_rows"))
-        written = curated(spark, warehouse, spec).agg(F.count(F.lit(1)).alias("curated_rows"))
-        parts.append(
-            raw_rows.select(F.lit(spec.name).alias("dataset"), "raw_rows").join(
-                written.select(F.lit(spec.name).alias("dataset"), "curated_rows"), "dataset"
-            )
-        )
-    return reduce(DataFrame.union, parts)
+        counts.append((spec.name, "raw_rows", read_raw(spark, folder, spec.name)))
+        counts.append((spec.name, "curated_rows", curated(spark, warehouse, spec)))
+    return side_by_side("dataset", counts)
 
 
 def calendar_after_update(spark: SparkSession, folder: str) -> DataFrame:

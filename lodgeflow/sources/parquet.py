@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from lodgeflow.sources.tables import current_version, path_exists
 
@@ -33,12 +34,9 @@ def scan_curated_parquet(spark: SparkSession, path: str) -> DataFrame:
     folder = table_data_folder(spark, path)
     reader = spark.read.option("pathGlobFilter", DATA_FILES)
     try:
-        df = reader.parquet(folder)
-    except Exception as err:
+        return reader.parquet(folder)
+    except AnalysisException as err:
         raise FileNotFoundError(f"no Parquet data files under {folder}") from err
-    if not df.inputFiles():
-        raise FileNotFoundError(f"no Parquet data files under {folder}")
-    return df
 
 
 def data_file_manifest(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:

@@ -20,7 +20,7 @@ from lodgeflow.streaming.audit import read_audit_counts, start_audit_counts
 from lodgeflow.streaming.clean import run_clean_stream
 from lodgeflow.streaming.sources import arrival_stream, land_arrivals
 
-ARRIVAL_FILES = 8
+ARRIVAL_FILES = 4
 
 
 def _streamed(spark: SparkSession, folder: str, spec: DatasetSpec, label: str) -> tuple[Warehouse, DataFrame]:
