@@ -12,11 +12,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.text import is_blank
 from lodgeflow.operators.rows import blanks_to_empty, composite_key_column
+from lodgeflow.operators.upsert import broadcast_limit
 
 # Copies of one repeated row are produced in chunks of at most this many, so
 # a row repeated millions of times never becomes one huge array in one task.
@@ -48,11 +50,46 @@ def row_copies(raw: DataFrame) -> DataFrame:
     return filled.groupBy(*filled.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def repeated_rows(
+    filled: DataFrame, broadcast_bytes: int | None = None, held: list | None = None
+) -> DataFrame:
+    """Rows equal in every column to at least one other row, with ``_copies``.
+
+    Whole rows are first reduced to a 64-bit fingerprint and only the
+    fingerprints are counted, so the full shuffle carries 8 bytes per row.
+    When the set of repeated fingerprints is small enough to broadcast
+    (measured, against ``broadcast_bytes``), only rows carrying one of them
+    are grouped exactly; otherwise every row is grouped exactly. Hash
+    collisions only add candidates, which the exact grouping then removes.
+    The persisted fingerprint set is appended to ``held`` for the caller to
+    release once the result is written.
+    """
+    spark = filled.sparkSession
+    limit = broadcast_limit(spark) if broadcast_bytes is None else broadcast_bytes
+    fingerprint = F.xxhash64(*filled.columns)
+    repeated = (
+        filled.select(fingerprint.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1).select("_h")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    size = repeated.count() * 16
+    if size <= limit:
+        candidates = filled.withColumn("_h", fingerprint).join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
+        if held is not None:
+            held.append(repeated)
+    else:
+        repeated.unpersist()
+        candidates = filled
+    counted = candidates.groupBy(*filled.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.filter(F.col("_copies") > 1)
+
+
 def quarantine_rows(
     raw: DataFrame,
     key_column: str,
     damaged: Mapping[str, Callable[[Column], Column]] | None = None,
     dedupe: bool = True,
+    broadcast_bytes: int | None = None,
+    held: list | None = None,
 ) -> DataFrame:
     """Every raw row copy a cleaning job drops or damages, with the reason.
 
@@ -61,23 +98,31 @@ def quarantine_rows(
     column is ``''``; then, for rows still kept, ``bad_<column>`` wherever a
     non-blank value of a ``damaged`` column cleans to NULL. One row may get
     several ``bad_`` reasons. Raw values (NULL read as ``''``) plus ``reason``.
+
+    Blank and damaged rows are filtered before their repeats are removed,
+    so only those rows reach a shuffle.
     """
-    columns = raw.columns
-    counted = row_copies(raw)
+    filled = blanks_to_empty(raw)
+    columns = filled.columns
     parts = []
     if dedupe:
+        copies = repeated_rows(filled, broadcast_bytes, held)
         parts.append(
-            replicate(counted.withColumn("_extra", F.col("_copies") - 1).drop("_copies"), "_extra")
+            replicate(copies.withColumn("_extra", F.col("_copies") - 1).drop("_copies"), "_extra")
             .withColumn("reason", F.lit("repeated_row"))
         )
-        survivors = counted.drop("_copies")
-    else:
-        survivors = replicate(counted, "_copies")
-    parts.append(survivors.filter(is_blank(key_column)).withColumn("reason", F.lit("blank_key")))
-    kept = survivors.filter(~is_blank(key_column))
+    blank = is_blank(key_column)
+    reasons = [F.when(blank, F.lit("blank_key"))]
+    lossy = []
     for column, clean in (damaged or {}).items():
-        lost = (F.col(column) != "") & clean(F.col(column)).isNull()
-        parts.append(kept.filter(lost).withColumn("reason", F.lit(f"bad_{column}")))
+        lost = ~blank & (F.col(column) != "") & clean(F.col(column)).isNull()
+        lossy.append(lost)
+        reasons.append(F.when(lost, F.lit(f"bad_{column}")))
+    flagged = filled.filter(reduce(lambda a, b: a | b, [blank, *lossy]))
+    if dedupe:
+        flagged = flagged.dropDuplicates()
+    tagged = flagged.select(*columns, F.explode(F.filter(F.array(*reasons), lambda r: r.isNotNull())).alias("reason"))
+    parts.append(tagged)
     return reduce(DataFrame.unionByName, [p.select(*columns, "reason") for p in parts])
 
 

@@ -74,10 +74,10 @@ def write_curated(spark: SparkSession, spec: DatasetSpec, warehouse: Warehouse,
     return path
 
 
-def quarantine_for(spec: DatasetSpec, raw: DataFrame) -> DataFrame:
+def quarantine_for(spec: DatasetSpec, raw: DataFrame, held: list | None = None) -> DataFrame:
     """The job's side output: raw rows it drops or damages, with the reason."""
     damaged = {c: (lambda col: lenient_int_cast(strip_currency(col, spec.money_symbol))) for c in spec.money_columns}
-    return quarantine_rows(raw, spec.blank_key_column, damaged, dedupe=spec.dedupe)
+    return quarantine_rows(raw, spec.blank_key_column, damaged, dedupe=spec.dedupe, held=held)
 
 
 def run_etl(
@@ -108,7 +108,12 @@ def run_etl(
         release()
     side = None
     if quarantine and spec.dedupe:
-        side = write_version(quarantine_for(spec, raw), warehouse.table_root(spec.quarantine_table))
+        held: list = []
+        try:
+            side = write_version(quarantine_for(spec, raw, held), warehouse.table_root(spec.quarantine_table))
+        finally:
+            for frame in held:
+                frame.unpersist()
         register_table(spark, warehouse.database, spec.quarantine_table, side)
     return JobResult(spec.name, f"{warehouse.database}.{spec.table}", path, side)
 

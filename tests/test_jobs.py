@@ -100,3 +100,22 @@ def test_partial_version_is_invisible(spark, small, scratch):
     spark.range(3).write.mode("append").parquet(stray)
     os.remove(f"{stray}/_SUCCESS")
     assert rows(read_table(spark, wh, CALENDAR.table)) == good
+
+
+def test_quarantine_same_with_and_without_fingerprint_prefilter(spark, odd):
+    from lodgeflow.operators.profiles import quarantine_rows
+
+    raw = spark.read.parquet(f"{odd}/calendar.parquet")
+    damaged = {c: (lambda col: col.try_cast("int")) for c in ("price",)}
+    a = quarantine_rows(raw, "listing_id", damaged, broadcast_bytes=10**9)
+    b = quarantine_rows(raw, "listing_id", damaged, broadcast_bytes=0)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.filter("reason = 'repeated_row'").count() == raw.count() - raw.na.fill("").dropDuplicates().count()
+
+
+def test_heavily_repeated_row_expands_to_every_copy(spark):
+    from lodgeflow.operators.profiles import quarantine_rows
+
+    df = spark.range(10050).selectExpr("'7316' AS listing_id", "'2026-09-14' AS date")
+    got = quarantine_rows(df, "listing_id").groupBy("reason").count().collect()
+    assert [(r.reason, r["count"]) for r in got] == [("repeated_row", 10049)]
