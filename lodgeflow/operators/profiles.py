@@ -233,3 +233,42 @@ def composite_key_collisions(df: DataFrame, columns: Sequence[str], sep: str = "
         .agg(F.count(F.lit(1)).alias("pairs"))
         .filter(F.col("pairs") > 1)
     )
+
+
+def orphan_references(children: DataFrame, child_key: str, parents: DataFrame, parent_key: str) -> DataFrame:
+    """Non-blank child key values absent from the parent keys, with their row counts.
+
+    Children are counted per key value before the anti-join, so a value held
+    by a large share of the child rows is a single row in the join.
+    """
+    counted = (
+        children.filter(~is_blank(child_key))
+        .groupBy(child_key)
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    known = parents.select(F.col(parent_key).alias(child_key)).filter(F.col(child_key).isNotNull()).distinct()
+    return counted.join(known, child_key, "left_anti")
+
+
+def stated_count_mismatches(
+    df: DataFrame, group: str, member: str, stated: str, key_column: str | None = None
+) -> DataFrame:
+    """Groups whose stated member count disagrees with the members actually present.
+
+    Rows are read as a job keeps them (NULL as ``''``, exact repeats removed,
+    blank keys dropped). Per ``group``: ``members`` (distinct ``member``
+    values) and the smallest and largest stated count; a group appears when
+    the stated counts differ from each other or from ``members``.
+    """
+    kept = blanks_to_empty(df).dropDuplicates().filter(~is_blank(key_column or member))
+    per_group = kept.groupBy(group).agg(
+        F.count_distinct(member).alias("members"),
+        F.min(F.col(stated).try_cast("long")).alias("stated_min"),
+        F.max(F.col(stated).try_cast("long")).alias("stated_max"),
+    )
+    disagree = (
+        (F.col("stated_min") != F.col("stated_max"))
+        | (F.col("stated_max") != F.col("members"))
+        | F.col("stated_min").isNull()
+    )
+    return per_group.filter(disagree)

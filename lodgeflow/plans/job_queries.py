@@ -506,8 +506,8 @@ _GATE_CASE = " ".join(
 
 AUDIT_VERDICTS_SQL = (
     f"WITH r AS ({AUDIT_REPORT_SQL}), g AS (SELECT dataset, CASE {_GATE_CASE} END AS gate, status FROM r), "
-    "d AS (SELECT DISTINCT dataset FROM r), names AS (SELECT unnest(['cleaning', 'quality', 'unit']) AS gate) "
-    "SELECT d.dataset, names.gate, CAST(CASE WHEN count_if(g.status = 1) > 0 THEN 1 ELSE 0 END AS INTEGER) AS status, "
-    "CAST(count_if(g.status = 1) AS BIGINT) AS failed_checks FROM d CROSS JOIN names "
-    "LEFT JOIN g ON g.dataset = d.dataset AND g.gate = names.gate GROUP BY d.dataset, names.gate"
+    "d AS (SELECT dataset, unnest(['cleaning', 'quality', 'unit']) AS gate FROM (SELECT DISTINCT dataset FROM r)) "
+    "SELECT d.dataset, d.gate, CAST(CASE WHEN count_if(g.status = 1) > 0 THEN 1 ELSE 0 END AS INTEGER) AS status, "
+    "CAST(count_if(g.status = 1) AS BIGINT) AS failed_checks FROM d "
+    "LEFT JOIN g ON g.dataset = d.dataset AND g.gate = d.gate GROUP BY d.dataset, d.gate"
 )

@@ -360,3 +360,32 @@ LISTINGS_MERGED_BY_CLEANING_SQL = (
     "FROM r JOIN c USING (id) WHERE clean_versions < raw_versions"
 )
 
+
+
+def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing ids that have reviews but no row in listings, with their review counts."""
+    return profiles.orphan_references(
+        read_raw(spark, folder, "reviews"), "listing_id", read_raw(spark, folder, "listings"), "id"
+    ).withColumnRenamed("rows", "reviews")
+
+
+ORPHAN_REVIEWS_SQL = (
+    "SELECT listing_id, CAST(count(*) AS BIGINT) AS reviews FROM reviews WHERE NOT " + q.blank("listing_id")
+    + " AND listing_id NOT IN (SELECT id FROM listings WHERE id IS NOT NULL) GROUP BY listing_id"
+)
+
+
+def host_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts whose stated listing count disagrees with the listings they actually have."""
+    return profiles.stated_count_mismatches(
+        read_raw(spark, folder, "listings"), "host_id", "id", "calculated_host_listings_count"
+    ).withColumnRenamed("members", "listings")
+
+
+HOST_LISTING_COUNTS_SQL = (
+    f"WITH kept AS (SELECT DISTINCT * FROM ({_LST_FILLED}) WHERE id <> ''), "
+    "g AS (SELECT host_id, CAST(count(DISTINCT id) AS BIGINT) AS listings, "
+    "min(TRY_CAST(calculated_host_listings_count AS BIGINT)) AS stated_min, "
+    "max(TRY_CAST(calculated_host_listings_count AS BIGINT)) AS stated_max FROM kept GROUP BY host_id) "
+    "SELECT * FROM g WHERE stated_min <> stated_max OR stated_max <> listings OR stated_min IS NULL"
+)
