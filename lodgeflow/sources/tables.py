@@ -64,3 +64,14 @@ def write_version(df: DataFrame, table_root: str) -> str:
     path = new_version_path(table_root)
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def stage_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once as Parquet into ``folder`` and read it back.
+
+    Used where a costly input (a CSV export) feeds several scans: each later
+    scan reads only the columns it needs, and the lineage stops at the
+    staged files, so a lost executor does not re-parse the export.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
