@@ -58,42 +58,58 @@ def key_present(keys: Sequence[str]) -> Column:
 def null_marked_row(columns: Sequence[str]) -> Column:
     """A struct that tells NULL apart from every value in every position.
 
-    Hashing a struct skips NULL fields, so ``(NULL, 'a')`` and ``('a', NULL)``
-    would hash alike; a leading integer NULL bitmap keeps them apart.
+    Hashing skips NULL fields, so ``(NULL, 'a')`` and ``('a', NULL)`` would
+    hash alike; a leading integer NULL bitmap keeps them apart.
     """
-    mask = reduce(
+    return F.struct(null_mask(columns).alias("_nulls"), *[F.col(c) for c in columns])
+
+
+def null_mask(columns: Sequence[str]) -> Column:
+    """A bitmap with bit ``i`` set where column ``i`` is NULL."""
+    return reduce(
         lambda a, b: a + b,
         [F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, c in enumerate(columns)],
     )
-    return F.struct(mask.alias("_nulls"), *[F.col(c) for c in columns])
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of distinct values of ``columns`` taken together."""
-    value = F.col(columns[0]) if len(columns) == 1 else null_marked_row(columns)
-    return F.approx_count_distinct(value, rsd).cast("double")
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns taken together, NULL told apart from every value."""
+    return F.xxhash64(null_mask(columns), *[F.col(c) for c in columns])
+
+
+# HyperLogLog sketch size: 2^14 buckets, a relative standard error of about 0.8%.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(value: Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """Sketch estimate of distinct non-NULL values of ``value``.
+
+    The sketch is one object per group (no wide aggregation buffer) and
+    sketches from map tasks merge before the final estimate.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
-def approx_distinct_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], rsd: float = 0.01) -> DataFrame:
+def approx_distinct_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per table: exact ``row_count`` and an estimate of distinct non-blank keys, in one scan each."""
     parts = []
     for name, (df, keys) in tables.items():
-        keyed = F.when(key_present(keys), null_marked_row(keys) if len(keys) > 1 else F.col(keys[0]))
+        keyed = F.when(key_present(keys), row_fingerprint(keys))
         parts.append(
             df.agg(
                 F.count(F.lit(1)).alias("row_count"),
-                F.approx_count_distinct(keyed, rsd).cast("double").alias("approx_distinct_keys"),
+                approx_distinct(keyed, lg_k).alias("approx_distinct_keys"),
             ).select(F.lit(name).alias("table_name"), "row_count", "approx_distinct_keys")
         )
     return reduce(DataFrame.union, parts)
 
 
-def approx_distinct_rows(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def approx_distinct_rows(tables: Mapping[str, DataFrame], lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per table: exact ``row_count`` and an estimate of distinct whole rows (NULL equals NULL)."""
     parts = [
         df.agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.approx_count_distinct(null_marked_row(df.columns), rsd).cast("double").alias("approx_distinct_rows"),
+            approx_distinct(row_fingerprint(df.columns), lg_k).alias("approx_distinct_rows"),
         ).select(F.lit(name).alias("table_name"), "row_count", "approx_distinct_rows")
         for name, df in tables.items()
     ]
