@@ -114,3 +114,4 @@ def approx_distinct_rows(tables: Mapping[str, DataFrame], lg_k: int = SKETCH_LG_
         for name, df in tables.items()
     ]
     return reduce(DataFrame.union, parts)
+

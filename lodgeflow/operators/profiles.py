@@ -161,23 +161,43 @@ def cast_losses(
     )
 
 
+def rows_of_repeated_keys(df: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None) -> DataFrame:
+    """The rows of ``df`` whose key occurs on two or more rows.
+
+    Keys are counted first (two columns, partial aggregation). When the
+    repeated keys fit under ``broadcast_bytes`` (measured) they filter the
+    rows map-side; otherwise every row is kept, which is still correct for
+    callers that only need a superset.
+    """
+    limit = broadcast_limit(df.sparkSession) if broadcast_bytes is None else broadcast_bytes
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*keys)
+    width = sum((F.length(F.col(k).cast("string")) + F.lit(8) for k in keys), F.lit(0))
+    size = repeated.agg(F.coalesce(F.sum(width), F.lit(0)).alias("b")).first()["b"]
+    if size <= limit:
+        return df.join(F.broadcast(repeated), list(keys), "left_semi")
+    return df
+
+
 def version_counts(
     raw: DataFrame,
     keys: Sequence[str],
     key_column: str,
     clean: Callable[[DataFrame], DataFrame],
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
-    """Per key: distinct raw rows (``raw_versions``) and distinct cleaned rows (``clean_versions``).
+    """Per key with two or more raw rows: distinct raw rows (``raw_versions``)
+    and distinct cleaned rows (``clean_versions``).
 
     Raw rows are read with NULL as ``''``, exact repeats removed and blank
     keys dropped; ``clean`` is the job's value cleaning. NULL equals NULL when
-    rows are compared.
+    rows are compared. Only rows of keys held more than once reach the
+    whole-row shuffles, since a key held once has one version of each kind.
     """
-    distinct_raw = blanks_to_empty(raw).dropDuplicates().filter(~is_blank(key_column))
+    kept = blanks_to_empty(raw).filter(~is_blank(key_column))
+    distinct_raw = rows_of_repeated_keys(kept, keys, broadcast_bytes).dropDuplicates()
     cleaned = clean(distinct_raw)
-    value_cols = [c for c in cleaned.columns]
     return (
-        cleaned.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.struct(*value_cols).alias("_clean"))
+        cleaned.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.struct(*cleaned.columns).alias("_clean"))
         .groupBy(*[f"_k_{k}" for k in keys])
         .agg(F.count(F.lit(1)).alias("raw_versions"), F.count_distinct("_clean").alias("clean_versions"))
         .select(*[F.col(f"_k_{k}").alias(k) for k in keys], "raw_versions", "clean_versions")
