@@ -9,6 +9,7 @@ DuckDB over the same tables (registered as views under their names).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeflow.functions import (
     delete_special_chars,
@@ -389,3 +390,24 @@ HOST_LISTING_COUNTS_SQL = (
     "max(TRY_CAST(calculated_host_listings_count AS BIGINT)) AS stated_max FROM kept GROUP BY host_id) "
     "SELECT * FROM g WHERE stated_min <> stated_max OR stated_max <> listings OR stated_min IS NULL"
 )
+
+
+def reviews_per_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing: reviews, and the first and last review date, over the reviews the reviews job keeps.
+
+    These are the figures a listing's ``number_of_reviews`` and
+    ``last_review`` summarise. Partial aggregation keeps a listing with a
+    large share of the reviews from landing whole on one task.
+    """
+    kept = rows.drop_blank_key(rows.blanks_to_empty(read_raw(spark, folder, "reviews")), "listing_id")
+    return kept.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.min("date").alias("first_review"),
+        F.max("date").alias("last_review"),
+    )
+
+
+REVIEWS_PER_LISTING_SQL = (
+    "SELECT listing_id, CAST(count(*) AS BIGINT) AS reviews, min(date) AS first_review, max(date) AS last_review "
+    f"FROM (SELECT {q.filled_select(REVIEWS_COLUMNS)} FROM reviews) WHERE listing_id <> '' GROUP BY listing_id"
+)
