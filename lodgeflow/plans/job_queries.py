@@ -205,6 +205,14 @@ def calendar_update_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_metrics(curated(spark, warehouse, CALENDAR), batch, CALENDAR.keys)
 
 
+def listings_update_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys inserted, replaced and kept by merging the later listings scrape."""
+    warehouse = _cleaned(spark, folder, "upsert_listings_metrics", [LISTINGS])
+    land_raw_csv(read_raw(spark, folder, "listings_updates"), warehouse.raw_root, "listings_updates")
+    batch = LISTINGS.clean(raw_export(spark, warehouse, LISTINGS, "listings_updates"), dedupe=False)
+    return upsert_metrics(curated(spark, warehouse, LISTINGS), batch, LISTINGS.keys)
+
+
 def merged_raw_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The raw calendar merged with its later scrape by (listing, date), no cleaning."""
     keys = list(CALENDAR.keys)
@@ -256,43 +264,51 @@ def _one_check(spark: SparkSession, folder: str, label: str, build) -> DataFrame
 
 
 def blank_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with a NULL or empty record key, raw and curated, for listings and calendar."""
     return _one_check(spark, folder, "check_blank_key",
                       lambda s, r, c: checks.check_blank_key(s.name, r, c, s.blank_key_column))
 
 
 def forbidden_chars_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per checked column, values still holding characters the cleaning removes, raw and curated."""
     return _one_check(spark, folder, "check_forbidden_chars",
                       lambda s, r, c: checks.check_forbidden_chars(s.name, r, c, s.forbidden_patterns))
 
 
 def uppercase_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing text column, values holding an ASCII capital letter, raw and curated."""
     return _one_check(spark, folder, "check_uppercase",
                       lambda s, r, c: checks.check_uppercase(s.name, r, c, s.uppercase_columns)
                       if s.uppercase_columns else None)
 
 
 def default_filled_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Blank minimum stays in the raw and curated calendar."""
     return _one_check(spark, folder, "check_default_filled",
                       lambda s, r, c: checks.check_default_filled(s.name, r, c, tuple(s.defaults))
                       if s.defaults else None)
 
 
 def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Record keys held by two or more rows, raw and curated, for listings and calendar."""
     return _one_check(spark, folder, "check_duplicate_keys",
                       lambda s, r, c: checks.check_duplicate_keys(s.name, r, c, s.keys))
 
 
 def row_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and curated row counts against each dataset's expected loss."""
     return _one_check(spark, folder, "check_row_count",
                       lambda s, r, c: checks.check_row_count(s.name, r, c, s.expected_loss))
 
 
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Column names and types of raw and curated compared by position against the expected type changes."""
     return _one_check(spark, folder, "check_schema",
                       lambda s, r, c: checks.check_schema(spark, s.name, r, c, s.expected_type_changes))
 
 
 def value_roundtrip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values recomputed the audit's way and counted when absent from the curated column."""
     return _one_check(spark, folder, "check_value_roundtrip",
                       lambda s, r, c: checks.check_value_roundtrip(s.name, r, c, s.probe.column, s.probe.expected))
 
@@ -362,6 +378,16 @@ CALENDAR_UPDATE_METRICS_SQL = (
     "CAST(count_if(tl IS NOT NULL AND bl IS NULL) AS BIGINT) AS kept, CAST(count(*) AS BIGINT) AS result_keys FROM j"
 )
 
+LISTINGS_UPDATE_METRICS_SQL = (
+    f"WITH t AS (SELECT DISTINCT id FROM ({CLEANED_LISTINGS_SQL})), "
+    f"b AS (SELECT DISTINCT id FROM ({cleaned_listings_sql('listings_updates')})), "
+    "j AS (SELECT t.id AS tl, b.id AS bl FROM t FULL OUTER JOIN b ON t.id = b.id) "
+    "SELECT CAST(count(tl) AS BIGINT) AS target_keys, CAST(count(bl) AS BIGINT) AS batch_keys, "
+    "CAST(count_if(bl IS NOT NULL AND tl IS NULL) AS BIGINT) AS inserted, "
+    "CAST(count_if(bl IS NOT NULL AND tl IS NOT NULL) AS BIGINT) AS replaced, "
+    "CAST(count_if(tl IS NOT NULL AND bl IS NULL) AS BIGINT) AS kept, CAST(count(*) AS BIGINT) AS result_keys FROM j"
+)
+
 _RAW_CAL_ORDER = ["available", "price", "adjusted_price", "minimum_nights", "maximum_nights"]
 MERGED_RAW_CALENDAR_SQL = _merged_sql(
     q.first_per_key("(SELECT * FROM calendar WHERE NOT " + q.blank("listing_id") + ")", ["listing_id", "date"],
