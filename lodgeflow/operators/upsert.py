@@ -58,14 +58,19 @@ class PreparedBatch:
         self.rows.unpersist()
 
 
-def prepare_batch(batch: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> PreparedBatch:
+def prepare_batch(
+    batch: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None, persist: bool = True
+) -> PreparedBatch:
     """Reduce the batch to one row per key, persist it and measure its keys.
 
-    The measurement is one aggregate over the persisted rows; it bounds the
-    size of the key set the merge may broadcast.
+    The measurement is one aggregate over the reduced rows; it bounds the
+    size of the key set the merge may broadcast. With ``persist`` the
+    reduced rows are kept for the merge (release them after the write);
+    without it the merge recomputes them.
     """
     rows = precombine_by_key(reject_null_keys(batch, keys), keys, order_by)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     width = sum((F.length(F.col(k).cast("string")) + F.lit(8) for k in keys), F.lit(0))
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
     return PreparedBatch(rows, tuple(keys), int(stats["n"]), int(stats["bytes"]))
@@ -98,11 +103,12 @@ def upsert_by_key(
     """Merge ``batch`` into ``target`` by ``keys`` (``target`` None: an empty table).
 
     Within the batch one row per key wins: the greatest by ``order_by`` and
-    then by the other columns (descending, NULLs last). The returned frame
-    reads a persisted copy of the reduced batch.
+    then by the other columns (descending, NULLs last). The returned frame is
+    lazy and holds no cached data; jobs that write the result use
+    :func:`prepare_batch` with ``persist`` to reduce the batch only once.
     """
     spark = batch.sparkSession
-    prepared = prepare_batch(batch, keys, order_by)
+    prepared = prepare_batch(batch, keys, order_by, persist=False)
     limit = broadcast_limit(spark) if broadcast_bytes is None else broadcast_bytes
     return merge_prepared(target, prepared, limit)
 

@@ -20,10 +20,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgeflow.functions import lenient_int_cast, strip_currency
 from lodgeflow.operators.keys import precombine_by_key
 from lodgeflow.operators.profiles import quarantine_rows
 from lodgeflow.operators.upsert import broadcast_limit, merge_prepared, prepare_batch, reject_null_keys
-from lodgeflow.functions import lenient_int_cast, strip_currency
 from lodgeflow.plans.specs import DatasetSpec
 from lodgeflow.sources.catalog import register_table
 from lodgeflow.sources.csv import scan_raw_csv
@@ -94,7 +94,8 @@ def run_etl(
     the first run); keyless datasets write the whole cleaned export as the
     new version unless ``replace`` is False, which appends. With
     ``quarantine`` on, rows the job drops or damages are written to a side
-    table ``<name>_quarantine`` next to the curated one.
+    table ``<name>_quarantine`` next to the curated one (for datasets that
+    keep repeats, only rows dropped for a blank key).
     """
     if raw is None:
         raw = scan_raw_csv(spark, warehouse.raw_root, spec.name, spec.columns, multiline=spec.multiline)
@@ -107,7 +108,7 @@ def run_etl(
     finally:
         release()
     side = None
-    if quarantine and spec.dedupe:
+    if quarantine:
         held: list = []
         try:
             side = write_version(quarantine_for(spec, raw, held), warehouse.table_root(spec.quarantine_table))
