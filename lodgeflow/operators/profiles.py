@@ -44,12 +44,6 @@ def replicate(df: DataFrame, copies: str) -> DataFrame:
     )
 
 
-def row_copies(raw: DataFrame) -> DataFrame:
-    """Distinct rows of ``raw`` (NULL read as ``''``) with their number of copies."""
-    filled = blanks_to_empty(raw)
-    return filled.groupBy(*filled.columns).agg(F.count(F.lit(1)).alias("_copies"))
-
-
 def repeated_rows(
     filled: DataFrame, broadcast_bytes: int | None = None, held: list | None = None
 ) -> DataFrame:
@@ -61,8 +55,9 @@ def repeated_rows(
     (measured, against ``broadcast_bytes``), only rows carrying one of them
     are grouped exactly; otherwise every row is grouped exactly. Hash
     collisions only add candidates, which the exact grouping then removes.
-    The persisted fingerprint set is appended to ``held`` for the caller to
-    release once the result is written.
+    With ``held`` given, the fingerprint set is persisted for its two uses
+    and appended to ``held`` for the caller to release once the result is
+    written; without it the set is recomputed.
     """
     spark = filled.sparkSession
     limit = broadcast_limit(spark) if broadcast_bytes is None else broadcast_bytes
@@ -70,14 +65,14 @@ def repeated_rows(
     repeated = (
         filled.select(fingerprint.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1).select("_h")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    if held is not None:
+        repeated = repeated.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(repeated)
     size = repeated.count() * 16
     if size <= limit:
         candidates = filled.withColumn("_h", fingerprint).join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
-        if held is not None:
-            held.append(repeated)
     else:
-        repeated.unpersist()
         candidates = filled
     counted = candidates.groupBy(*filled.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return counted.filter(F.col("_copies") > 1)
