@@ -20,7 +20,6 @@ from lodgeflow.sources.catalog import register_table
 
 
 def start_clean_stream(
-    spark: SparkSession,
     spec: DatasetSpec,
     warehouse: Warehouse,
     stream: DataFrame,
@@ -51,7 +50,7 @@ def run_clean_stream(
     spark: SparkSession, spec: DatasetSpec, warehouse: Warehouse, stream: DataFrame, checkpoint: str
 ) -> None:
     """Process everything that has arrived, then publish keyless tables too."""
-    query = start_clean_stream(spark, spec, warehouse, stream, checkpoint)
+    query = start_clean_stream(spec, warehouse, stream, checkpoint)
     query.awaitTermination()
     if not spec.keys:
         register_table(spark, warehouse.database, spec.table, warehouse.table_root(spec.table))
