@@ -36,3 +36,26 @@ def test_probe_filters_are_pushed_down(spark, small):
 def test_audit_report_has_no_python(spark, small):
     plan = jobs.audit_report(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
+
+
+def test_keyed_job_shuffles_once_on_the_key(spark, small):
+    from lodgeflow.plans.etl import merge_batch
+    from lodgeflow.plans.specs import CALENDAR
+
+    raw = spark.read.parquet(f"{small}/calendar.parquet")
+    merged, _ = merge_batch(spark, CALENDAR, None, CALENDAR.clean(raw, dedupe=False))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "hashpartitioning(listing_id" in plan
+    assert plan.index("WindowGroupLimit") < plan.rindex("Partial")
+
+
+def test_fused_audit_reads_listing_text_columns_once_per_side(spark, small):
+    from lodgeflow.operators import checks
+    from lodgeflow.plans.specs import LISTINGS
+
+    raw = spark.read.parquet(f"{small}/listings.parquet")
+    measures = (checks.row_count_measures(1) + checks.forbidden_chars_measures(LISTINGS.forbidden_patterns)
+                + checks.uppercase_measures(LISTINGS.uppercase_columns))
+    plan = checks.measure("listings", raw, raw, measures)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
