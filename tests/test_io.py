@@ -44,7 +44,8 @@ def test_landing_round_trip_is_lossless(spark, odd, scratch):
 
 def test_landing_keeps_padding_and_carriage_returns(spark, scratch):
     # made-up review text for the test
-    data = [("1", "  padded  ", 'say "hi"\r\nthen, bye'), ("2", "", None), ("3", " ", "<br/>x\n")]
+    data = [("1", "  padded  ", 'say "hi"\r\nthen, bye'), ("2", "", None), ("3", " ", "<br/>x\n"),
+            ("4", "a\rb", "\r"), ("5", "#hash", 'back\\slash\\"q'), ("6", "comma,", "\n"), ("7", "é z", "\ttab")]
     df = spark.createDataFrame(data, "id string, name string, comments string")
     land_raw_csv(df, scratch, "r")
     back = scan_raw_csv(spark, scratch, "r", ["id", "name", "comments"])
