@@ -119,3 +119,26 @@ def test_heavily_repeated_row_expands_to_every_copy(spark):
     df = spark.range(10050).selectExpr("'7316' AS listing_id", "'2026-09-14' AS date")
     got = quarantine_rows(df, "listing_id").groupBy("reason").count().collect()
     assert [(r.reason, r["count"]) for r in got] == [("repeated_row", 10049)]
+
+
+def test_calendar_job_only_money_may_be_null(spark, odd, scratch):
+    wh = _warehouse(scratch)
+    _land(spark, odd, wh, "calendar")
+    run_etl(spark, CALENDAR, wh, quarantine=False)
+    table = read_table(spark, wh, CALENDAR.table)
+    for c in table.columns:
+        nulls = table.filter(F.col(c).isNull()).count()
+        assert nulls == 0 or c in ("price", "adjusted_price"), c
+    assert table.filter(F.col("price").isNull()).count() > 0
+
+
+def test_a_key_with_a_third_of_the_rows_reduces_to_one(spark, scratch):
+    from lodgeflow.operators.keys import precombine_by_key
+
+    hot = spark.range(30000).selectExpr("'7316' AS listing_id", "'2026-09-14' AS date",
+                                        "cast(id % 997 AS string) AS price")
+    rest = spark.range(60000).selectExpr("cast(id AS string) AS listing_id", "'2026-09-14' AS date",
+                                         "'1' AS price")
+    got = precombine_by_key(hot.unionByName(rest).repartition(8), ["listing_id", "date"])
+    assert got.count() == 60000
+    assert [tuple(r) for r in got.filter("listing_id = '7316'").collect()] == [("7316", "2026-09-14", "996")]
