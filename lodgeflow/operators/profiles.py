@@ -44,38 +44,21 @@ def replicate(df: DataFrame, copies: str) -> DataFrame:
     )
 
 
-def repeated_rows(
-    filled: DataFrame, broadcast_bytes: int | None = None, held: list | None = None
-) -> DataFrame:
-    """Rows equal in every column to at least one other row, with ``_copies``.
-
-    Whole rows are first reduced to a 64-bit fingerprint and only the
-    fingerprints are counted, so the full shuffle carries 8 bytes per row.
-    When the set of repeated fingerprints is small enough to broadcast
-    (measured, against ``broadcast_bytes``), only rows carrying one of them
-    are grouped exactly; otherwise every row is grouped exactly. Hash
-    collisions only add candidates, which the exact grouping then removes.
-    With ``held`` given, the fingerprint set is persisted for its two uses
-    and appended to ``held`` for the caller to release once the result is
-    written; without it the set is recomputed.
+def repeated_fingerprints(filled: DataFrame, held: list | None = None) -> tuple[DataFrame, int]:
+    """Fingerprints (64-bit row hashes) held by two or more rows, and the set's size in bytes.
+
+    Only the fingerprints are shuffled, 8 bytes per row, with partial
+    aggregation. With ``held`` the set is persisted for its later use and
+    appended to ``held`` for the caller to release.
     """
-    spark = filled.sparkSession
-    limit = broadcast_limit(spark) if broadcast_bytes is None else broadcast_bytes
-    fingerprint = F.xxhash64(*filled.columns)
     repeated = (
-        filled.select(fingerprint.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1).select("_h")
+        filled.select(F.xxhash64(*filled.columns).alias("_h")).groupBy("_h")
+        .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
     )
     if held is not None:
         repeated = repeated.persist(StorageLevel.MEMORY_AND_DISK)
         held.append(repeated)
-    size = repeated.count() * 16
-    if size <= limit:
-        candidates = filled.withColumn("_h", fingerprint).join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
-    else:
-        candidates = filled
-    counted = candidates.groupBy(*filled.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return counted.filter(F.col("_copies") > 1)
+    return repeated, repeated.count() * 16
 
 
 def quarantine_rows(
@@ -94,18 +77,16 @@ def quarantine_rows(
     non-blank value of a ``damaged`` column cleans to NULL. One row may get
     several ``bad_`` reasons. Raw values (NULL read as ``''``) plus ``reason``.
 
-    Blank and damaged rows are filtered before their repeats are removed,
-    so only those rows reach a shuffle.
+    Whole rows are first reduced to fingerprints. When the repeated
+    fingerprints fit under ``broadcast_bytes`` (measured), one more pass
+    keeps just the candidate rows (a repeated fingerprint, a blank key or a
+    damaged value); both outputs come from that small, persisted set, and
+    hash collisions only add candidates that the exact grouping removes.
+    Otherwise every row is grouped exactly. ``held`` collects persisted
+    frames for the caller to release once the result is written.
     """
     filled = blanks_to_empty(raw)
     columns = filled.columns
-    parts = []
-    if dedupe:
-        copies = repeated_rows(filled, broadcast_bytes, held)
-        parts.append(
-            replicate(copies.withColumn("_extra", F.col("_copies") - 1).drop("_copies"), "_extra")
-            .withColumn("reason", F.lit("repeated_row"))
-        )
     blank = is_blank(key_column)
     reasons = [F.when(blank, F.lit("blank_key"))]
     lossy = []
@@ -113,9 +94,31 @@ def quarantine_rows(
         lost = ~blank & (F.col(column) != "") & clean(F.col(column)).isNull()
         lossy.append(lost)
         reasons.append(F.when(lost, F.lit(f"bad_{column}")))
-    flagged = filled.filter(reduce(lambda a, b: a | b, [blank, *lossy]))
+    flag = reduce(lambda a, b: a | b, [blank, *lossy])
+
+    parts = []
     if dedupe:
-        flagged = flagged.dropDuplicates()
+        limit = broadcast_limit(filled.sparkSession) if broadcast_bytes is None else broadcast_bytes
+        repeated, size = repeated_fingerprints(filled, held)
+        if size <= limit:
+            marks = F.broadcast(repeated.withColumn("_repeated", F.lit(True)))
+            candidates = (
+                filled.withColumn("_h", F.xxhash64(*columns)).join(marks, "_h", "left")
+                .filter(F.col("_repeated").isNotNull() | flag).drop("_h", "_repeated")
+            )
+            if held is not None:
+                candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+                held.append(candidates)
+        else:
+            candidates = filled
+        copies = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1)
+        parts.append(
+            replicate(copies.withColumn("_extra", F.col("_copies") - 1).drop("_copies"), "_extra")
+            .withColumn("reason", F.lit("repeated_row"))
+        )
+        flagged = candidates.filter(flag).dropDuplicates()
+    else:
+        flagged = filled.filter(flag)
     tagged = flagged.select(*columns, F.explode(F.filter(F.array(*reasons), lambda r: r.isNotNull())).alias("reason"))
     parts.append(tagged)
     return reduce(DataFrame.unionByName, [p.select(*columns, "reason") for p in parts])
