@@ -126,3 +126,10 @@ def upsert_batch(spark: SparkSession, spec: DatasetSpec, warehouse: Warehouse, b
     readable until the new one is complete, then the catalog is repointed.
     """
     return run_etl(spark, spec, warehouse, raw=batch_raw, quarantine=False, replace=False)
+
+
+def run_all(
+    spark: SparkSession, specs: list[DatasetSpec], warehouse: Warehouse, quarantine: bool = True
+) -> list[JobResult]:
+    """Run the jobs of ``specs`` in order; a failing job stops the run before the next starts."""
+    return [run_etl(spark, spec, warehouse, quarantine=quarantine) for spec in specs]

@@ -21,7 +21,7 @@ from lodgeflow.operators.rows import payload_columns
 from lodgeflow.operators.upsert import upsert_by_key, upsert_metrics
 from lodgeflow.plans import sqltext as q
 from lodgeflow.plans.audit import run_audit, run_gates
-from lodgeflow.plans.etl import Warehouse, read_table, run_etl, upsert_batch
+from lodgeflow.plans.etl import Warehouse, read_table, run_all, run_etl, upsert_batch
 from lodgeflow.plans.specs import (
     CALENDAR,
     CALENDAR_COLUMNS,
@@ -163,9 +163,9 @@ def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def cleaned_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the listings job, then the calendar job; input and written rows of each."""
     warehouse = landed(spark, folder, "clean_all", ["listings", "calendar"])
+    run_all(spark, [LISTINGS, CALENDAR], warehouse)
     counts = []
     for spec in (LISTINGS, CALENDAR):
-        run_etl(spark, spec, warehouse)
         counts.append((spec.name, "raw_rows", read_raw(spark, folder, spec.name)))
         counts.append((spec.name, "curated_rows", curated(spark, warehouse, spec)))
     return side_by_side("dataset", counts)

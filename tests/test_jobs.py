@@ -142,3 +142,15 @@ def test_a_key_with_a_third_of_the_rows_reduces_to_one(spark, scratch):
     got = precombine_by_key(hot.unionByName(rest).repartition(8), ["listing_id", "date"])
     assert got.count() == 60000
     assert [tuple(r) for r in got.filter("listing_id = '7316'").collect()] == [("7316", "2026-09-14", "996")]
+
+
+def test_run_all_stops_at_the_first_failure(spark, small, scratch):
+    import pytest
+
+    from lodgeflow.plans.etl import run_all
+
+    wh = _warehouse(scratch)
+    _land(spark, small, wh, "calendar")
+    with pytest.raises(Exception):
+        run_all(spark, [LISTINGS, CALENDAR], wh)
+    assert read_table(spark, wh, CALENDAR.table) is None
