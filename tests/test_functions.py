@@ -112,3 +112,15 @@ def test_money_cast_matches_integer_truncation(spark, amounts):
     got = _single(spark, texts, lambda c: lenient_int_cast(strip_currency(c)))
     want = [n if -(2**31) <= n < 2**31 else None for n, _ in amounts]
     assert got == want
+
+
+def test_money_rules_do_not_depend_on_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            assert _single(spark, [i for i, _ in MONEY_CASES], lambda c: lenient_int_cast(strip_currency(c))) == [
+                o for _, o in MONEY_CASES]
+            assert _single(spark, [i for i, _ in UNITS_CASES], money_to_units) == [o for _, o in UNITS_CASES]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
