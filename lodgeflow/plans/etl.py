@@ -43,6 +43,14 @@ class Warehouse:
     def table_root(self, table: str) -> str:
         return f"{self.curated_root.rstrip('/')}/{table}"
 
+    @property
+    def database_location(self) -> str:
+        """Where the catalog database is created when it does not exist yet."""
+        return f"{self.curated_root.rstrip('/')}/_catalog/{self.database}.db"
+
+    def publish(self, spark: SparkSession, table: str, path: str) -> str:
+        return register_table(spark, self.database, table, path, self.database_location)
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -70,7 +78,7 @@ def merge_batch(spark: SparkSession, spec: DatasetSpec, target: DataFrame | None
 
 def write_curated(spark: SparkSession, spec: DatasetSpec, warehouse: Warehouse, merged: DataFrame) -> str:
     path = write_version(merged, warehouse.table_root(spec.table))
-    register_table(spark, warehouse.database, spec.table, path)
+    warehouse.publish(spark, spec.table, path)
     return path
 
 
@@ -115,7 +123,7 @@ def run_etl(
         finally:
             for frame in held:
                 frame.unpersist()
-        register_table(spark, warehouse.database, spec.quarantine_table, side)
+        warehouse.publish(spark, spec.quarantine_table, side)
     return JobResult(spec.name, f"{warehouse.database}.{spec.table}", path, side)
 
 

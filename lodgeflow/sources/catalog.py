@@ -13,16 +13,20 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_table(spark: SparkSession, database: str, table: str, path: str) -> str:
+def register_table(
+    spark: SparkSession, database: str, table: str, path: str, database_location: str | None = None
+) -> str:
     """Publish ``path`` as ``<database>.<table>``; repoint the name on later calls.
 
-    The first call creates the database and an external Parquet table; each
-    later call moves the same name to the new version's folder and refreshes
-    cached metadata, so SQL readers see the latest version without a manual
-    refresh. Returns the qualified name.
+    The first call creates the database (at ``database_location`` when
+    given, so no folder lands on the local disk) and an external Parquet
+    table; each later call moves the same name to the new version's folder
+    and refreshes cached metadata, so SQL readers see the latest version
+    without a manual refresh. Returns the qualified name.
     """
     qualified = f"{_ident(database)}.{_ident(table)}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
+    located = f" LOCATION {_literal(database_location)}" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}{located}")
     if spark.catalog.tableExists(f"{qualified}"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(path)}")
         spark.catalog.refreshTable(f"{database}.{table}")

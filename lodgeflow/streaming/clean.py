@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from lodgeflow.operators.rows import blanks_to_empty, drop_blank_key
 from lodgeflow.plans.etl import Warehouse, run_etl
 from lodgeflow.plans.specs import DatasetSpec
-from lodgeflow.sources.catalog import register_table
 
 
 def start_clean_stream(
@@ -53,4 +52,4 @@ def run_clean_stream(
     query = start_clean_stream(spec, warehouse, stream, checkpoint)
     query.awaitTermination()
     if not spec.keys:
-        register_table(spark, warehouse.database, spec.table, warehouse.table_root(spec.table))
+        warehouse.publish(spark, spec.table, warehouse.table_root(spec.table))
