@@ -99,3 +99,18 @@ def test_register_repoints_the_same_name(spark, scratch):
     two = write_version(spark.createDataFrame([("b",), ("c",)], "v string"), f"{scratch}/t")
     register_table(spark, "lf_test", "tbl", two)
     assert rows(spark.sql("SELECT * FROM lf_test.tbl")) == [("b",), ("c",)]
+
+
+def test_single_line_scan_splits_a_large_file(spark, small, scratch):
+    from lodgeflow.plans.specs import CALENDAR
+
+    land_raw_csv(spark.read.parquet(f"{small}/calendar.parquet").coalesce(1), scratch, "calendar")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+        split = scan_raw_csv(spark, scratch, "calendar", CALENDAR.columns, multiline=False)
+        whole = scan_raw_csv(spark, scratch, "calendar", CALENDAR.columns, multiline=True)
+        assert split.rdd.getNumPartitions() > 1 == whole.rdd.getNumPartitions()
+        assert split.count() == whole.count() == spark.read.parquet(f"{small}/calendar.parquet").count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
