@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.mixing import fit_rates, with_domains, with_rates
 from lodgeflow.llm.sharding import balanced_shards
+from lodgeflow.llm.storage import stored
 from lodgeflow.llm.topk import exact_top_k
+from lodgeflow.llm.toxicity import toxicity_scores
 from lodgeflow.llm.wavelet import shard_documents, write_token_shards
 from lodgeflow.session import fresh_folder
 
@@ -33,3 +36,24 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
     return exact_top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def quality_domains(labels: DataFrame) -> DataFrame:
+    """The labels table as two domains: good and poor."""
+    return labels.select("doc_id", F.col("quality").alias("good"), (1 - F.col("quality")).alias("poor"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates that bring the expected tokens of good and poor documents to 95 and 5 percent."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = stored(with_domains(docs, quality_domains(_table(spark, folder, "labels")), ["good", "poor"]).drop("text"), "domains")
+    rated = with_rates(scored, fit_rates(scored, [0.95, 0.05]))
+    return rated.select("doc_id", "tokens", F.col("domain_p")[0].alias("p_good"), F.col("domain_p")[1].alias("p_poor"), "rate", "copies")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality and toxicity probabilities of all documents; ``toxic`` is 1 from one half on."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity_scores(docs, _table(spark, folder, "labels"), ["quality", "toxic"])
+    p = F.col("toxicity.toxic")
+    return scored.select("doc_id", F.col("toxicity.quality").alias("p_quality"), p.alias("p_toxic"), (p > 0.5).cast("int").alias("toxic"))

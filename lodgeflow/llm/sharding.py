@@ -30,30 +30,36 @@ def longest_first(sizes: dict[int, int], shards: int) -> dict[int, int]:
     return placed
 
 
+def with_shards(docs: DataFrame, shards: int, text_column: str = "text") -> DataFrame:
+    """All rows and columns of ``docs`` with a column ``shard`` from 0 (one of that name is replaced).
+
+    Sizes are UTF-8 lengths plus 1; a NULL text counts as an empty one.
+    """
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    bundle = F.pmod(F.xxhash64(text), F.lit(BUNDLES)).cast("int")
+    totals = docs.select(bundle.alias("bundle"), F.octet_length(text).alias("size")).groupBy("bundle").agg(F.sum(F.col("size") + F.lit(1).cast("long")).alias("size"))
+    sizes = {r.bundle: r.size for r in totals.collect()}
+    plan = docs.sparkSession.createDataFrame(sorted(longest_first(sizes, shards).items()), "_bundle int, shard int")
+    return docs.drop("shard").withColumn("_bundle", bundle).join(F.broadcast(plan), "_bundle").drop("_bundle")
+
+
 def balanced_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: id, size, text_crc32, shard and slot.
+    """One row per document: doc_id, size, text_crc32, shard and slot.
 
-    ``size`` is the text's UTF-8 length plus 1. ``slot`` numbers the rows of a
-    shard from 0 without gaps. A NULL text counts as an empty one. An empty
-    table gives no rows; repeated rows each get a slot of their own.
+    ``slot`` numbers the rows of a shard from 0 without gaps. An empty table
+    gives no rows; repeated rows each get a slot of their own.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    sized = docs.select(
-        F.col(id_column).alias("doc_id"),
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(BUNDLES)).cast("int").alias("bundle"),
+    placed = with_shards(docs.select(F.col(id_column).alias("doc_id"), text.alias("text")), shards).select(
+        "doc_id", (F.octet_length("text") + 1).cast("long").alias("size"), F.crc32("text").alias("text_crc32"), "shard",
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(NUMBERED_PARTS)).cast("int").alias("part"),
     )
-    sizes = {r.bundle: r.size for r in sized.groupBy("bundle").agg(F.sum("size").alias("size")).collect()}
-    plan = docs.sparkSession.createDataFrame(sorted(longest_first(sizes, shards).items()), "bundle int, shard int")
-    part = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(NUMBERED_PARTS)).cast("int")
-    placed = sized.join(F.broadcast(plan), "bundle").withColumn("part", part)
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         placed.groupBy("shard", "part").agg(F.count("*").alias("n"))
         .select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     )
-    within = Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32", "size", "bundle")
+    within = Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32", "size")
     return (
         placed.withColumn("rank", F.row_number().over(within) - 1)
         .join(F.broadcast(starts), ["shard", "part"])
