@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.decontaminate import benchmark_leaks
 from lodgeflow.llm.mixing import fit_rates, with_domains, with_rates
 from lodgeflow.llm.sharding import balanced_shards
 from lodgeflow.llm.storage import stored
+from lodgeflow.llm.surrogates import pseudonymized
 from lodgeflow.llm.topk import exact_top_k
 from lodgeflow.llm.toxicity import toxicity_scores
 from lodgeflow.llm.wavelet import shard_documents, write_token_shards
+from lodgeflow.llm.wrappers import extracted_text
 from lodgeflow.session import fresh_folder
 
 
@@ -57,3 +60,19 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity_scores(docs, _table(spark, folder, "labels"), ["quality", "toxic"])
     p = F.col("toxicity.toxic")
     return scored.select("doc_id", F.col("toxicity.quality").alias("p_quality"), p.alias("p_toxic"), (p > 0.5).cast("int").alias("toxic"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extracted_text(_table(spark, folder, "pages"))
+
+
+def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, as they are or with other values."""
+    return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("text_key")
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced; set SURROGATE_KEY to a secret for texts that leave the house."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonymized(docs, os.environ.get("SURROGATE_KEY", "not secret"))

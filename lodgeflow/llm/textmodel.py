@@ -91,7 +91,7 @@ def present(features: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> tuple[np
     return pairs % len(features), pairs // len(features)
 
 
-def fit_linear(ids: np.ndarray, rows: np.ndarray, truth: np.ndarray, extra: np.ndarray, steps: int = 600) -> LinearModel:
+def fit_linear(ids: np.ndarray, rows: np.ndarray, truth: np.ndarray, extra: np.ndarray, steps: int = 300) -> LinearModel:
     """Fit 0/1 ``truth`` of rows 0..n-1; ids are distinct within a row.
 
     With fewer than two classes the model is the smoothed rate of ones alone.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.textbytes import pieces
-from lodgeflow.llm.textmodel import text_features
+from lodgeflow.llm.textmodel import LEAST_DOCUMENTS, text_features
 
 #: Labelled documents that models are fitted to.
 SAMPLE_ROWS = 10_000
@@ -43,8 +43,11 @@ def fitted(docs: DataFrame, labels: DataFrame, truth: list[str], fit: Callable,
         held = [pdf for pdf in batches if len(pdf)]
         ids = [np.frombuffer(x, np.uint64) for pdf in held for x in pdf["ids"]]
         owners = np.repeat(np.arange(len(ids)), [len(x) for x in ids])
-        values = np.array([list(x) for pdf in held for x in pdf["truth"]], float).reshape(len(ids), len(truth))
-        yield pd.DataFrame({"model": [pickle.dumps(fit(np.concatenate([*ids, np.zeros(0, np.uint64)]), owners, values))]})
+        ids = np.concatenate([*ids, np.zeros(0, np.uint64)])
+        _, which, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        common = counts[which] >= LEAST_DOCUMENTS
+        values = np.array([list(x) for pdf in held for x in pdf["truth"]], float).reshape(-1, len(truth))
+        yield pd.DataFrame({"model": [pickle.dumps(fit(ids[common], owners[common], values))]})
 
     rows_of_ids = texts.mapInArrow(_distinct_features, "truth array<double>, ids binary").repartition(1)
     models = rows_of_ids.mapInPandas(train, "model binary").collect()
