@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.storage import stored
 from lodgeflow.llm.textbytes import pieces
 from lodgeflow.llm.textmodel import LinearModel, fit_linear, text_features
 from lodgeflow.llm.training import fitted
@@ -110,3 +111,14 @@ def with_rates(scored: DataFrame, pulls: list[np.ndarray], least: float = 0.0) -
     rated = F.pandas_udf(lambda p: pd.Series(rates(np.stack(p.to_numpy()), pulls, least)[0]), "double")
     chance = F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(1 << 30)) / float(1 << 30)
     return scored.withColumn("rate", rated("domain_p")).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+
+
+def mixed(docs: DataFrame, labels: DataFrame, targets: dict[str, float], least: float = 1.0) -> DataFrame:
+    """The columns of ``docs``, its rows repeated (or left out, for ``least`` below 1) to meet the target shares.
+
+    ``labels`` has a 0/1 column for each domain that ``targets`` names. NULL
+    and empty texts have no tokens; they follow their domains' rates.
+    """
+    scored = stored(with_domains(docs, labels, list(targets)), "domains")
+    rated = with_rates(scored, fit_rates(scored, list(targets.values()), least), least)
+    return rated.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)

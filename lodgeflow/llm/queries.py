@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.decontaminate import benchmark_leaks
+from lodgeflow.llm.jaccard import near_duplicates
 from lodgeflow.llm.mixing import fit_rates, with_domains, with_rates
+from lodgeflow.llm.repeats import without_repeats
 from lodgeflow.llm.sharding import balanced_shards
 from lodgeflow.llm.storage import stored
 from lodgeflow.llm.surrogates import pseudonymized
@@ -76,3 +78,13 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced; set SURROGATE_KEY to a secret for texts that leave the house."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return pseudonymized(docs, os.environ.get("SURROGATE_KEY", "not secret"))
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    return near_duplicates(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing all repeated strings of 400 bytes takes from each document."""
+    return without_repeats(_table(spark, folder, "documents"), 400).drop("kept")
