@@ -31,6 +31,8 @@ from lodgeflow.llm.textbytes import pieces
 DISTANCE = 0.2
 #: Bits of the filter that spares the sets of documents without candidates. A full filter spares none; results never depend on it.
 FILTER_BITS = 1 << 25
+#: Up to this number, the documents to be compared are named to every task (4 MB); more are joined.
+BROADCAST_NODES = 500_000
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,12 +82,18 @@ def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=float)
 
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b and more) with their distance."""
+def _measured(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with their distance; only the sets of documents in pairs are moved."""
+    pairs = stored(pairs, "pairs")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    if nodes.count() <= BROADCAST_NODES:
+        nodes = F.broadcast(nodes)
+    held = profiles.filter("shingles is not null").select("node", "shingles").join(nodes, "node", "left_semi")
+    sets = held.groupBy("node").agg(F.first("shingles").alias("shingles"))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
     distance = F.pandas_udf(_distance, "double")
-    return pairs.join(left, "a").join(right, "b").withColumn("distance", distance("a_set", "b_set")).drop("a_set", "b_set")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", distance("a_set", "b_set").alias("distance"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -109,12 +117,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("key").orderBy(F.desc("weight"), "node")
     regions = stored(shared.select("key", "node").join(central, "node").select("key", "node", F.row_number().over(order).alias("place")), "regions")
     profiles = stored(texts.mapInArrow(partial(_profiles, wanted=_filter_of(central)), "doc_id long, text_key string, n_shingles long, node long, shingles binary"), "profiles")
-    sets = stored(profiles.filter("shingles is not null").groupBy("node").agg(F.first("shingles").alias("shingles")).join(central, "node", "left_semi"), "sets")
 
     pivots = regions.filter("place = 1").select("key", F.col("node").alias("b"))
     votes = regions.filter("place > 1").select("key", F.col("node").alias("a")).join(pivots, "key").groupBy("a", "b").agg(F.count("*").alias("n"))
     nearest = votes.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-    near = stored(_measured(nearest, sets), "distances")
+    near = stored(_measured(nearest, profiles), "distances")
     roots = components(near.filter(F.col("distance") <= DISTANCE).select("a", "b"))
     window = near.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "distance").union(
         near.select(F.col("b").alias("node"), F.col("b").alias("pivot"), F.lit(0.0).alias("distance")).distinct())
@@ -135,7 +142,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             placed.join(hub, "key").filter((F.col("place") > F.col("h_place")) & (F.col("root") != F.col("h_root")) & ~F.coalesce(apart, F.lit(False)))
             .select(F.least("node", "h_node").alias("a"), F.greatest("node", "h_node").alias("b")).distinct()
         )
-        links = stored(_measured(pairs, sets).filter(F.col("distance") <= DISTANCE).select("a", "b"), "links")
+        links = stored(_measured(pairs, profiles).filter(F.col("distance") <= DISTANCE).select("a", "b"), "links")
         if not links.isEmpty():
             roots = components(links.union(roots.select("node", "root")))
         regions = regions_left.select("key", "node", "place")
