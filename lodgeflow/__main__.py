@@ -63,7 +63,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         curated = read_table(spark, warehouse, spec.table)
         if curated is None:
             raise FileNotFoundError(f"{spec.table} has no complete version under {args.curated_root}")
-        pairs.append((spec, scan_raw_csv(spark, args.raw_root, spec.name, spec.columns, spec.multiline), curated))
+        pairs.append((spec, scan_raw_csv(spark, args.raw_root, spec.name, spec.columns, spec.multiline), curated,
+                      scan_raw_csv(spark, args.raw_root, spec.name, spec.columns, spec.multiline, keep_nulls=True)))
     report = run_audit(spark, pairs)
     report.write.mode("errorifexists").parquet(f"{args.report.rstrip('/')}/report")
     written = spark.read.parquet(f"{args.report.rstrip('/')}/report")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.text import ASCII_WHITESPACE, as_column
 
 # Accepted by the lenient cast: optional spaces, optional sign, digits with at
-# most one dot and at least one digit, optional spaces.
-LENIENT_NUMBER = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *$"
+# most one dot and at least one digit, optional spaces. \z, unlike $, does not
+# pass over a final line break.
+LENIENT_NUMBER = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *\z"
 
 # Characters the audit deletes before reading an amount: all but ASCII letters,
 # digits and ASCII white space.

@@ -159,21 +159,14 @@ def cast_losses(
     )
 
 
-def rows_of_repeated_keys(df: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None) -> DataFrame:
-    """The rows of ``df`` whose key occurs on two or more rows.
+def rows_of_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose key occurs on two or more rows; a key with a NULL never does.
 
-    Keys are counted first (two columns, partial aggregation). When the
-    repeated keys fit under ``broadcast_bytes`` (measured) they filter the
-    rows map-side; otherwise every row is kept, which is still correct for
-    callers that only need a superset.
+    Keys are counted first (two columns, partial aggregation) and then filter
+    the rows; Spark picks the join by the size it finds at run time.
     """
-    limit = broadcast_limit(df.sparkSession) if broadcast_bytes is None else broadcast_bytes
-    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*keys)
-    width = sum((F.length(F.col(k).cast("string")) + F.lit(8) for k in keys), F.lit(0))
-    size = repeated.agg(F.coalesce(F.sum(width), F.lit(0)).alias("b")).first()["b"]
-    if size <= limit:
-        return df.join(F.broadcast(repeated), list(keys), "left_semi")
-    return df
+    repeated = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return df.join(repeated.select(*keys), list(keys), "left_semi")
 
 
 def version_counts(
@@ -181,7 +174,6 @@ def version_counts(
     keys: Sequence[str],
     key_column: str,
     clean: Callable[[DataFrame], DataFrame],
-    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Per key with two or more raw rows: distinct raw rows (``raw_versions``)
     and distinct cleaned rows (``clean_versions``).
@@ -192,7 +184,7 @@ def version_counts(
     whole-row shuffles, since a key held once has one version of each kind.
     """
     kept = blanks_to_empty(raw).filter(~is_blank(key_column))
-    distinct_raw = rows_of_repeated_keys(kept, keys, broadcast_bytes).dropDuplicates()
+    distinct_raw = rows_of_repeated_keys(kept, keys).dropDuplicates()
     cleaned = clean(distinct_raw)
     return (
         cleaned.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.struct(*cleaned.columns).alias("_clean"))
@@ -274,11 +266,11 @@ def stated_count_mismatches(
     """Groups whose stated member count disagrees with the members actually present.
 
     Rows are read as a job keeps them (NULL as ``''``, exact repeats removed,
-    blank keys dropped). Per ``group``: ``members`` (distinct ``member``
+    blank keys and blank groups dropped). Per ``group``: ``members`` (distinct ``member``
     values) and the smallest and largest stated count; a group appears when
     the stated counts differ from each other or from ``members``.
     """
-    kept = blanks_to_empty(df).dropDuplicates().filter(~is_blank(key_column or member))
+    kept = blanks_to_empty(df).dropDuplicates().filter(~is_blank(key_column or member) & ~is_blank(group))
     per_group = kept.groupBy(group).agg(
         F.count_distinct(member).alias("members"),
         F.min(F.col(stated).try_cast("long")).alias("stated_min"),

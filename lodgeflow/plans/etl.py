@@ -76,8 +76,10 @@ def merge_batch(spark: SparkSession, spec: DatasetSpec, target: DataFrame | None
     return merge_prepared(target, prepared, broadcast_limit(spark)), prepared.release
 
 
-def write_curated(spark: SparkSession, spec: DatasetSpec, warehouse: Warehouse, merged: DataFrame) -> str:
-    path = write_version(merged, warehouse.table_root(spec.table))
+def write_curated(
+    spark: SparkSession, spec: DatasetSpec, warehouse: Warehouse, merged: DataFrame, tag: str | None = None
+) -> str:
+    path = write_version(merged, warehouse.table_root(spec.table), tag)
     warehouse.publish(spark, spec.table, path)
     return path
 
@@ -95,6 +97,7 @@ def run_etl(
     raw: DataFrame | None = None,
     quarantine: bool = True,
     replace: bool | None = None,
+    tag: str | None = None,
 ) -> JobResult:
     """Run one dataset's job from its raw export to a registered curated table.
 
@@ -103,7 +106,8 @@ def run_etl(
     new version unless ``replace`` is False, which appends. With
     ``quarantine`` on, rows the job drops or damages are written to a side
     table ``<name>_quarantine`` next to the curated one (for datasets that
-    keep repeats, only rows dropped for a blank key).
+    keep repeats, only rows dropped for a blank key). ``tag`` names the new
+    version, for callers that must know whether a batch has been written.
     """
     if raw is None:
         raw = scan_raw_csv(spark, warehouse.raw_root, spec.name, spec.columns, multiline=spec.multiline)
@@ -112,7 +116,7 @@ def run_etl(
     target = read_table(spark, warehouse, spec.table) if appending else None
     merged, release = merge_batch(spark, spec, target, cleaned)
     try:
-        path = write_curated(spark, spec, warehouse, merged)
+        path = write_curated(spark, spec, warehouse, merged, tag)
     finally:
         release()
     side = None

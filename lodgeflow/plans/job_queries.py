@@ -8,6 +8,7 @@ the written result as a DataFrame.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -38,16 +39,21 @@ from lodgeflow.sources.parquet import data_file_manifest, scan_curated_parquet
 
 
 def landed(spark: SparkSession, folder: str, label: str, tables: Sequence[str]) -> Warehouse:
-    """A fresh warehouse whose raw zone holds the named tables as headered CSV."""
+    """A fresh warehouse, with a catalog database of its own, whose raw zone holds the named tables as headered CSV."""
     base = fresh_folder(spark, label)
-    warehouse = Warehouse(raw_root=f"{base}/raw", curated_root=f"{base}/curated")
+    database = re.sub(r"\W", "_", base.rsplit("/", 1)[-1])
+    warehouse = Warehouse(raw_root=f"{base}/raw", curated_root=f"{base}/curated", database=database)
     for name in tables:
         land_raw_csv(read_raw(spark, folder, name), warehouse.raw_root, name)
     return warehouse
 
 
-def raw_export(spark: SparkSession, warehouse: Warehouse, spec: DatasetSpec, name: str | None = None) -> DataFrame:
-    return scan_raw_csv(spark, warehouse.raw_root, name or spec.name, spec.columns, multiline=spec.multiline)
+def raw_export(
+    spark: SparkSession, warehouse: Warehouse, spec: DatasetSpec, name: str | None = None, keep_nulls: bool = False
+) -> DataFrame:
+    return scan_raw_csv(
+        spark, warehouse.raw_root, name or spec.name, spec.columns, multiline=spec.multiline, keep_nulls=keep_nulls
+    )
 
 
 def curated(spark: SparkSession, warehouse: Warehouse, spec: DatasetSpec) -> DataFrame:
@@ -144,26 +150,26 @@ def curated_calendar_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The listings job's curated table."""
-    warehouse = _cleaned(spark, folder, "clean_listings", [LISTINGS], quarantine=True)
+    warehouse = _cleaned(spark, folder, "clean_listings", [LISTINGS])
     return spark.table(f"{warehouse.database}.{LISTINGS.table}")
 
 
 def cleaned_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar job's curated table."""
-    warehouse = _cleaned(spark, folder, "clean_calendar", [CALENDAR], quarantine=True)
+    warehouse = _cleaned(spark, folder, "clean_calendar", [CALENDAR])
     return curated(spark, warehouse, CALENDAR)
 
 
 def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews job's curated table."""
-    warehouse = _cleaned(spark, folder, "clean_reviews", [REVIEWS], quarantine=True)
+    warehouse = _cleaned(spark, folder, "clean_reviews", [REVIEWS])
     return curated(spark, warehouse, REVIEWS)
 
 
 def cleaned_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the listings job, then the calendar job; input and written rows of each."""
     warehouse = landed(spark, folder, "clean_all", ["listings", "calendar"])
-    run_all(spark, [LISTINGS, CALENDAR], warehouse)
+    run_all(spark, [LISTINGS, CALENDAR], warehouse, quarantine=False)
     counts = []
     for spec in (LISTINGS, CALENDAR):
         counts.append((spec.name, "raw_rows", read_raw(spark, folder, spec.name)))
@@ -239,9 +245,14 @@ def quarantined_listings(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------------- audit
 
 
-def _audited(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, list]:
-    warehouse = _cleaned(spark, folder, label, [LISTINGS, CALENDAR])
-    pairs = [(s, raw_export(spark, warehouse, s), curated(spark, warehouse, s)) for s in (LISTINGS, CALENDAR)]
+def _audited(
+    spark: SparkSession, folder: str, label: str, specs: Sequence[DatasetSpec] = (LISTINGS, CALENDAR)
+) -> tuple[Warehouse, list]:
+    warehouse = _cleaned(spark, folder, label, specs)
+    pairs = [
+        (s, raw_export(spark, warehouse, s), curated(spark, warehouse, s), raw_export(spark, warehouse, s, keep_nulls=True))
+        for s in specs
+    ]
     return warehouse, pairs
 
 
@@ -257,9 +268,9 @@ def audit_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return run_gates(run_audit(spark, pairs))
 
 
-def _one_check(spark: SparkSession, folder: str, label: str, build) -> DataFrame:
-    _, pairs = _audited(spark, folder, label)
-    parts = [part for spec, raw, cur in pairs if (part := build(spec, raw, cur)) is not None]
+def _one_check(spark: SparkSession, folder: str, label: str, build, specs: Sequence[DatasetSpec] = (LISTINGS, CALENDAR)) -> DataFrame:
+    _, pairs = _audited(spark, folder, label, specs)
+    parts = [part for spec, raw, cur, _ in pairs if (part := build(spec, raw, cur)) is not None]
     return checks.union_reports(parts)
 
 
@@ -279,20 +290,20 @@ def uppercase_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per listing text column, values holding an ASCII capital letter, raw and curated."""
     return _one_check(spark, folder, "check_uppercase",
                       lambda s, r, c: checks.check_uppercase(s.name, r, c, s.uppercase_columns)
-                      if s.uppercase_columns else None)
+                      if s.uppercase_columns else None, [LISTINGS])
 
 
 def default_filled_report(spark: SparkSession, folder: str) -> DataFrame:
     """Blank minimum stays in the raw and curated calendar."""
     return _one_check(spark, folder, "check_default_filled",
                       lambda s, r, c: checks.check_default_filled(s.name, r, c, tuple(s.defaults))
-                      if s.defaults else None)
+                      if s.defaults else None, [CALENDAR])
 
 
 def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
     """Record keys held by two or more rows, raw and curated, for listings and calendar."""
-    return _one_check(spark, folder, "check_duplicate_keys",
-                      lambda s, r, c: checks.check_duplicate_keys(s.name, r, c, s.keys))
+    _, pairs = _audited(spark, folder, "check_duplicate_keys")
+    return checks.union_reports([checks.check_duplicate_keys(s.name, exact, cur, s.keys) for s, _, cur, exact in pairs])
 
 
 def row_count_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -468,6 +479,7 @@ def _duplicate_keys_sql() -> str:
     for d, (r, c, _, keys) in _SIDES.items():
         cols = ", ".join(keys)
         expr = f"count(*) FROM (SELECT {cols} FROM {{src}} GROUP BY ALL HAVING count(*) > 1)"
+        r = d  # the table itself, where NULL and '' are two values
         parts.append(
             f"SELECT '{d}' AS dataset, 'check_duplicate_keys' AS check_name, '{','.join(keys)}' AS column_name, "
             f"CAST(raw AS BIGINT) AS raw_value, CAST(cur AS BIGINT) AS curated_value, "

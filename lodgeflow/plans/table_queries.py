@@ -384,7 +384,7 @@ def host_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HOST_LISTING_COUNTS_SQL = (
-    f"WITH kept AS (SELECT DISTINCT * FROM ({_LST_FILLED}) WHERE id <> ''), "
+    f"WITH kept AS (SELECT DISTINCT * FROM ({_LST_FILLED}) WHERE id <> '' AND host_id <> ''), "
     "g AS (SELECT host_id, CAST(count(DISTINCT id) AS BIGINT) AS listings, "
     "min(TRY_CAST(calculated_host_listings_count AS BIGINT)) AS stated_min, "
     "max(TRY_CAST(calculated_host_listings_count AS BIGINT)) AS stated_max FROM kept GROUP BY host_id) "

@@ -22,6 +22,9 @@ QUOTING = {"header": "true", "quote": '"', "escape": '"'}
 # delimiter, a quote or a line break, which keeps files small.
 WRITE_OPTIONS = {**QUOTING, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Stands for a field without any character while reading; no value equals it.
+NO_VALUE = "\x01"
+
 
 def dataset_folder(root: str, name: str) -> str:
     """The raw-zone folder of a dataset: one folder per dataset, named after it."""
@@ -58,9 +61,13 @@ def scan_raw_csv(
     columns: Sequence[str],
     multiline: bool = True,
     mode: str = "FAILFAST",
+    keep_nulls: bool = False,
 ) -> DataFrame:
     """Read ``<root>/<name>/`` as an all-string table with empty fields as ``''``.
 
+    With ``keep_nulls``, fields without any character are NULL and only quoted
+    empty ones are ``''``, as ``land_raw_csv`` writes the two.
+
     ``columns`` is the expected header; a file whose header differs in names
     or order is rejected. ``multiline`` allows quoted fields that span lines;
     it makes each file one split, so switch it off for datasets without line
@@ -73,10 +80,11 @@ def scan_raw_csv(
         .option("multiLine", str(multiline).lower())
         .option("enforceSchema", "false")
         .option("mode", mode)
+        .option("nullValue", NO_VALUE if keep_nulls else "")
         .schema(string_schema(columns))
         .csv(path)
     )
-    return blanks_to_empty(df)
+    return df if keep_nulls else blanks_to_empty(df)
 
 
 def land_raw_csv(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:

@@ -51,17 +51,22 @@ def current_version(spark: SparkSession, table_root: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def new_version_path(table_root: str) -> str:
-    return f"{table_root.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version_path(table_root: str, tag: str | None = None) -> str:
+    return f"{table_root.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table_root: str) -> str:
+def has_version(spark: SparkSession, table_root: str, tag: str) -> bool:
+    """Whether a complete version was written under ``tag``."""
+    return any(path.endswith(f"-{tag}") for path in complete_versions(spark, table_root))
+
+
+def write_version(df: DataFrame, table_root: str, tag: str | None = None) -> str:
     """Write ``df`` as a new version of the table and return its folder.
 
     The folder is new, so the write never overwrites what the same plan may
     be reading (the current version).
     """
-    path = new_version_path(table_root)
+    path = new_version_path(table_root, tag)
     df.write.mode("errorifexists").parquet(path)
     return path
 

@@ -1,6 +1,6 @@
 """Streaming queries over the raw tables.
 
-Each query lands a raw table into a fresh arrival folder as several files,
+Each query lands a raw table into a fresh arrival folder and
 runs the streaming job until everything that arrived is processed, and
 returns what the job wrote.
 """
@@ -15,19 +15,16 @@ from lodgeflow.plans.job_queries import CLEANED_REVIEWS_SQL
 from lodgeflow.plans.specs import CALENDAR, LISTINGS, REVIEWS, DatasetSpec
 from lodgeflow.plans.table_queries import read_raw
 from lodgeflow.session import fresh_folder
-from lodgeflow.sources.parquet import scan_curated_parquet
 from lodgeflow.streaming.audit import read_audit_counts, start_audit_counts
 from lodgeflow.streaming.clean import run_clean_stream
 from lodgeflow.streaming.sources import arrival_stream, land_arrivals
 
-ARRIVAL_FILES = 4
-
 
 def _streamed(spark: SparkSession, folder: str, spec: DatasetSpec, label: str) -> tuple[Warehouse, DataFrame]:
     base = fresh_folder(spark, label)
     warehouse = Warehouse(raw_root=f"{base}/arrivals", curated_root=f"{base}/curated")
     source = read_raw(spark, folder, spec.name)
-    arrivals = land_arrivals(source, f"{warehouse.raw_root}/{spec.name}", ARRIVAL_FILES)
+    arrivals = land_arrivals(source, f"{warehouse.raw_root}/{spec.name}")
     stream = arrival_stream(spark, arrivals, source.schema)
     run_clean_stream(spark, spec, warehouse, stream, f"{base}/progress")
     return warehouse, stream
@@ -48,7 +45,7 @@ def streamed_listings(spark: SparkSession, folder: str) -> DataFrame:
 def streamed_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The curated reviews appended by the streaming job."""
     warehouse, _ = _streamed(spark, folder, REVIEWS, "stream_reviews")
-    return scan_curated_parquet(spark, warehouse.table_root(REVIEWS.table))
+    return read_table(spark, warehouse, REVIEWS.table)
 
 
 STREAMED_REVIEWS_SQL = CLEANED_REVIEWS_SQL
@@ -58,7 +55,7 @@ def streamed_calendar_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-side audit counts kept by a stream over the whole calendar."""
     base = fresh_folder(spark, "stream_counts")
     source = read_raw(spark, folder, "calendar")
-    arrivals = land_arrivals(source, f"{base}/arrivals/calendar", ARRIVAL_FILES)
+    arrivals = land_arrivals(source, f"{base}/arrivals/calendar")
     stream = arrival_stream(spark, arrivals, source.schema)
     for query in start_audit_counts(stream, f"{base}/counts", f"{base}/progress"):
         query.awaitTermination()
