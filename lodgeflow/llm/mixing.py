@@ -75,8 +75,8 @@ def fit_rates(scored: DataFrame, targets: list[float], least: float = 0.0) -> li
 
     ``scored`` has tokens and domain_p and is read once per step, so pass a
     stored table. ``targets`` are shares that sum to 1. The total stays that
-    of the input where ``least`` is 0; where it is above, the total is the
-    smallest at which no domain has to shrink below its bound.
+    of the input where ``least`` is 0; where it is above, the total grows as far as the shares
+    need, since documents can then only be added.
     """
     wanted = np.array(targets)
 
@@ -95,8 +95,8 @@ def fit_rates(scored: DataFrame, targets: list[float], least: float = 0.0) -> li
 
     pulls: list[np.ndarray] = []
     now = start = np.maximum(sums(pulls), 1e-9)
-    total = max(start.sum(), least * (start / np.maximum(wanted, 1e-9)).max())
     for _ in range(STEPS):
+        total = now.sum() if least else start.sum()
         pulls.append((now - wanted * total) / start)
         now = sums(pulls)
     return pulls
