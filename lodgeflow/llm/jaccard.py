@@ -5,7 +5,7 @@ meet in groups that share a region key (see ``shingles.region_keys``); no two
 documents within the distance miss each other there. In each group pivots
 are chosen, the most central document first. Every document belongs to the
 region of the pivot that shares most keys with it, and its distance to that
-pivot is measured. Documents of different components are then compared
+pivot is measured, or bounded from below where it is large. Documents of different components are then compared
 around further pivots, level by level, but only within the window that the
 triangle inequality leaves: two documents within the distance cannot differ
 by more in their distances to a common pivot.
@@ -33,6 +33,8 @@ DISTANCE = 0.2
 FILTER_BITS = 1 << 25
 #: Up to this number, the documents to be compared are named to every task (4 MB); more are joined.
 BROADCAST_NODES = 500_000
+#: Shingle hashes below this, a quarter of all, are a set's head, by which most unlike pairs are told apart.
+HEAD = np.uint64(1 << 62)
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +52,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _profiles(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
-        sizes, nodes, packed, seen = [], [], [], set()
+        sizes, nodes, heads, tails, seen = [], [], [], [], set()
         for shingles in shingle_sets(batch.column("text")):
             node = fingerprint(shingles)
             bit = node % FILTER_BITS
@@ -58,10 +60,12 @@ def _profiles(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator
             seen.add(node)
             sizes.append(len(shingles))
             nodes.append(node)
-            packed.append(shingles.tobytes() if take else None)
+            cut = np.searchsorted(shingles, HEAD)
+            heads.append(shingles[:cut].tobytes() if take else None)
+            tails.append(shingles[cut:].tobytes() if take else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(packed, pa.binary())],
-            names=["doc_id", "text_key", "n_shingles", "node", "shingles"])
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(heads, pa.binary()), pa.array(tails, pa.binary())],
+            names=["doc_id", "text_key", "n_shingles", "node", "head", "tail"])
 
 
 def _filter_of(nodes: DataFrame) -> np.ndarray:
@@ -72,28 +76,41 @@ def _filter_of(nodes: DataFrame) -> np.ndarray:
     return out
 
 
-def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
-    def one(x: bytes, y: bytes) -> float:
+def _differing(a: pd.Series, b: pd.Series) -> pd.Series:
+    """How many shingles only one of two sets holds."""
+    def one(x: bytes, y: bytes) -> int:
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        shared = len(np.intersect1d(x, y, assume_unique=True))
-        every = len(x) + len(y) - shared
-        # in hundredths of the union, so that the bound itself is met exactly
-        return (100 * every - 100 * shared) / (100 * every)
-    return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=float)
+        return len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True))
+    return pd.Series([one(x, y) for x, y in zip(a, b)], dtype="int64")
 
 
-def _measured(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with their distance; only the sets of documents in pairs are moved."""
-    pairs = stored(pairs, "pairs")
+def _side_by_side(pairs: DataFrame, profiles: DataFrame, part: str) -> DataFrame:
+    """``pairs`` with set sizes and one part of both sets; only the sets of documents in pairs are moved."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     if nodes.count() <= BROADCAST_NODES:
         nodes = F.broadcast(nodes)
-    held = profiles.filter("shingles is not null").select("node", "shingles").join(nodes, "node", "left_semi")
-    sets = held.groupBy("node").agg(F.first("shingles").alias("shingles"))
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
-    distance = F.pandas_udf(_distance, "double")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", distance("a_set", "b_set").alias("distance"))
+    held = profiles.filter(F.col(part).isNotNull()).select("node", "n_shingles", part).join(nodes, "node", "left_semi")
+    sets = held.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first(part).alias("set"))
+    of = lambda side: sets.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n"), F.col("set").alias(f"{side}_set"))
+    return pairs.join(of("a"), "a").join(of("b"), "b")
+
+
+def _measured(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with bounds ``low`` and ``high`` of their distance, equal where it can be a link.
+
+    The heads of two sets and their sizes tell how many shingles differ at
+    least. Where that is too many already, the rest of the sets stays.
+    """
+    differing = F.pandas_udf(_differing, "long")
+    distance = 2 * F.col("differ") / (F.col("together") + F.col("differ"))
+    heads = _side_by_side(stored(pairs, "pairs"), profiles, "head")
+    rest = F.abs((F.col("a_n") - F.octet_length("a_set") / 8) - (F.col("b_n") - F.octet_length("b_set") / 8)).cast("long")
+    heads = heads.select("a", "b", (F.col("a_n") + F.col("b_n")).alias("together"), differing("a_set", "b_set").alias("in_head"), rest.alias("rest"))
+    heads = stored(heads.withColumn("differ", F.col("in_head") + F.col("rest")).withColumn("low", distance), "bounds")
+    close = _side_by_side(heads.filter(F.col("low") <= DISTANCE).select("a", "b", "together", "in_head"), profiles, "tail")
+    close = close.select("a", "b", "together", (F.col("in_head") + differing("a_set", "b_set")).alias("differ"))
+    return heads.filter(F.col("low") > DISTANCE).select("a", "b", "low", F.lit(1.0).alias("high")).union(
+        close.select("a", "b", distance.alias("low"), distance.alias("high")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -116,16 +133,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     central = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     order = Window.partitionBy("key").orderBy(F.desc("weight"), "node")
     regions = stored(shared.select("key", "node").join(central, "node").select("key", "node", F.row_number().over(order).alias("place")), "regions")
-    profiles = stored(texts.mapInArrow(partial(_profiles, wanted=_filter_of(central)), "doc_id long, text_key string, n_shingles long, node long, shingles binary"), "profiles")
+    profiles = stored(texts.mapInArrow(partial(_profiles, wanted=_filter_of(central)), "doc_id long, text_key string, n_shingles long, node long, head binary, tail binary"), "profiles")
 
     pivots = regions.filter("place = 1").select("key", F.col("node").alias("b"))
     votes = regions.filter("place > 1").select("key", F.col("node").alias("a")).join(pivots, "key").groupBy("a", "b").agg(F.count("*").alias("n"))
     nearest = votes.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     near = stored(_measured(nearest, profiles), "distances")
-    roots = components(near.filter(F.col("distance") <= DISTANCE).select("a", "b"))
-    window = near.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "distance").union(
-        near.select(F.col("b").alias("node"), F.col("b").alias("pivot"), F.lit(0.0).alias("distance")).distinct())
-    window = stored(window.groupBy("node").agg(F.min_by("pivot", "distance").alias("pivot"), F.min("distance").alias("distance")), "distances")
+    roots = components(near.filter(F.col("high") <= DISTANCE).select("a", "b"))
+    window = near.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "low", "high").union(
+        near.select(F.col("b").alias("node"), F.col("b").alias("pivot"), F.lit(0.0).alias("low"), F.lit(0.0).alias("high")).distinct())
+    window = stored(window.groupBy("node").agg(F.min(F.struct("low", "high", "pivot")).alias("nearest")).select("node", "nearest.*"), "distances")
 
     first, last = 1, 4
     while True:
@@ -136,19 +153,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if regions_left.isEmpty():
             break
         placed = regions_left.join(window, "node", "left")
-        hub = placed.filter(F.col("place").between(first, last - 1)).select("key", *[F.col(c).alias("h_" + c) for c in ("node", "place", "root", "pivot", "distance")])
-        apart = (F.col("h_pivot") == F.col("pivot")) & (F.abs(F.col("h_distance") - F.col("distance")) > DISTANCE + 1e-9)
+        hub = placed.filter(F.col("place").between(first, last - 1)).select("key", *[F.col(c).alias("h_" + c) for c in ("node", "place", "root", "pivot", "low", "high")])
+        apart = (F.col("h_pivot") == F.col("pivot")) & (F.greatest(F.col("h_low") - F.col("high"), F.col("low") - F.col("h_high")) > DISTANCE + 1e-9)
         pairs = (
             placed.join(hub, "key").filter((F.col("place") > F.col("h_place")) & (F.col("root") != F.col("h_root")) & ~F.coalesce(apart, F.lit(False)))
             .select(F.least("node", "h_node").alias("a"), F.greatest("node", "h_node").alias("b")).distinct()
         )
-        links = stored(_measured(pairs, profiles).filter(F.col("distance") <= DISTANCE).select("a", "b"), "links")
+        links = stored(_measured(pairs, profiles).filter(F.col("high") <= DISTANCE).select("a", "b"), "links")
         if not links.isEmpty():
             roots = components(links.union(roots.select("node", "root")))
         regions = regions_left.select("key", "node", "place")
         first, last = last, last * 4
 
-    known = profiles.drop("shingles").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    known = profiles.drop("head", "tail").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = known.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return known.join(smallest, "root", "left").select(
         "doc_id", "text_key", "n_shingles", "node", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
