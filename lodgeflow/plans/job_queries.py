@@ -313,9 +313,13 @@ def row_count_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Column names and types of raw and curated compared by position against the expected type changes."""
-    return _one_check(spark, folder, "check_schema",
-                      lambda s, r, c: checks.check_schema(spark, s.name, r, c, s.expected_type_changes))
+    """Column names and types of raw and curated compared by position against the expected type changes.
+
+    The curated side is the plan of the cleaning job, so no row is read.
+    """
+    raws = [(s, read_raw(spark, folder, s.name).select(*s.columns)) for s in (LISTINGS, CALENDAR)]
+    return checks.union_reports([
+        checks.check_schema(spark, s.name, raw, s.clean(raw, dedupe=False), s.expected_type_changes) for s, raw in raws])
 
 
 def value_roundtrip_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,8 @@ def _check_header(spark: SparkSession, path: str, columns: Sequence[str], multil
     """Fail fast with a clear message when the first header differs from ``columns``.
 
     Only one record is read; every other file's header is checked by the
-    reader itself (``enforceSchema`` off) while the data is scanned.
+    reader itself (``enforceSchema`` off) while the data is scanned, without
+    regard to case.
     """
     first = (
         spark.read.options(**{**QUOTING, "header": "false"}, multiLine=str(multiline).lower())
@@ -71,7 +72,9 @@ def scan_raw_csv(
     ``columns`` is the expected header; a file whose header differs in names
     or order is rejected. ``multiline`` allows quoted fields that span lines;
     it makes each file one split, so switch it off for datasets without line
-    breaks in values to let large files split.
+    breaks in values to let large files split. Records are parsed whole even
+    where few columns are asked for: otherwise a file with swapped columns, or
+    a value that does hold a line break, could pass unnoticed in a count.
     """
     path = dataset_folder(root, name)
     _check_header(spark, path, columns, multiline)
@@ -79,6 +82,7 @@ def scan_raw_csv(
         spark.read.options(**QUOTING)
         .option("multiLine", str(multiline).lower())
         .option("enforceSchema", "false")
+        .option("columnPruning", "false")
         .option("mode", mode)
         .option("nullValue", NO_VALUE if keep_nulls else "")
         .schema(string_schema(columns))

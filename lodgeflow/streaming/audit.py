@@ -2,17 +2,14 @@
 
 Two streaming queries share the source. One keeps a single aggregate row
 (rows, blank keys, dollar amounts, blank minimum stays); its state is one
-row whatever the volume. The other counts rows per (listing, date) key in
-the state store, with partial aggregation before its shuffle, and on every
-batch appends the keys it saw reach two rows. The number of distinct
-such keys is the running count of repeated keys. Both write only small,
-idempotent outputs, and their checkpoints make a restart neither recount
-nor skip a batch. The result does not depend on how rows were batched.
+row whatever the volume. The other writes the rows per (listing, date) key
+of each batch under the batch's number and keeps no state; readers add the
+batches up. A batch that a restart hands over again is already written and
+skipped. The result does not depend on how rows were batched.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgeflow.functions.text import is_blank
-from lodgeflow.sources.tables import current_version, path_exists, write_version
+from lodgeflow.sources.tables import complete_versions, current_version, has_version, write_version
 
 COUNT_COLUMNS = (
     "rows",
@@ -53,23 +50,22 @@ def start_audit_counts(
 ) -> list[StreamingQuery]:
     """Start both counting queries; they stop once everything that arrived is counted."""
     totals_root = f"{out_folder}/totals"
-    repeated_root = f"{out_folder}/repeated_keys"
+    keys_root = f"{out_folder}/key_counts"
 
     def save_totals(batch: DataFrame, batch_id: int) -> None:
         write_version(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), totals_root)
 
-    def save_repeated(batch: DataFrame, batch_id: int) -> None:
-        repeated = batch.filter(F.col("n") >= 2).select(*keys)
-        repeated.write.mode("errorifexists").parquet(f"{repeated_root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    def save_key_counts(batch: DataFrame, batch_id: int) -> None:
+        if not has_version(batch.sparkSession, keys_root, str(batch_id)):
+            write_version(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), keys_root, str(batch_id))
 
     totals = (
         row_level_counts(stream).writeStream.outputMode("complete").foreachBatch(save_totals)
         .option("checkpointLocation", f"{checkpoint}/totals").trigger(availableNow=True).start()
     )
     per_key = (
-        stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        .writeStream.outputMode("update").foreachBatch(save_repeated)
-        .option("checkpointLocation", f"{checkpoint}/repeated_keys").trigger(availableNow=True).start()
+        stream.writeStream.foreachBatch(save_key_counts)
+        .option("checkpointLocation", f"{checkpoint}/key_counts").trigger(availableNow=True).start()
     )
     return [totals, per_key]
 
@@ -80,12 +76,10 @@ def read_audit_counts(spark: SparkSession, out_folder: str, keys: Sequence[str]
     if latest is None:
         raise FileNotFoundError(f"no counts written under {out_folder} yet")
     totals = spark.read.parquet(latest).select(*COUNT_COLUMNS)
-    key_schema = T.StructType([T.StructField(k, T.StringType(), True) for k in keys])
-    repeated_root = f"{out_folder}/repeated_keys"
-    if path_exists(spark, repeated_root):
-        repeated = spark.read.schema(key_schema).parquet(f"{repeated_root}/*").distinct()
-    else:
-        repeated = spark.createDataFrame([], key_schema)
+    schema = T.StructType([*[T.StructField(k, T.StringType()) for k in keys], T.StructField("n", T.LongType())])
+    batches = complete_versions(spark, f"{out_folder}/key_counts")
+    counted = spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
+    repeated = counted.groupBy(*keys).agg(F.sum("n").alias("n")).filter("n >= 2")
     groups = repeated.agg(F.count(F.lit(1)).cast("long").alias("duplicate_key_groups"))
     nothing = F.lit(None).cast("long")
     both = totals.select(*COUNT_COLUMNS, nothing.alias("duplicate_key_groups")).unionByName(

@@ -114,3 +114,14 @@ def test_single_line_scan_splits_a_large_file(spark, small, scratch):
         assert split.count() == whole.count() == spark.read.parquet(f"{small}/calendar.parquet").count()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_count_notices_swapped_columns_and_line_breaks(spark, scratch):
+    _write(f"{scratch}/swapped/first.csv", "a,b\n" + "1,x\n" * 50)
+    _write(f"{scratch}/swapped/second.csv", "b,a\ny,2\n")
+    swapped = scan_raw_csv(spark, scratch, "swapped", ["a", "b"], multiline=False)
+    with pytest.raises(Exception, match="(?i)header"):
+        swapped.count()
+    land_raw_csv(spark.createDataFrame([("1", "two\nlines")], ["a", "b"]), scratch, "broken")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        scan_raw_csv(spark, scratch, "broken", ["a", "b"], multiline=False).count()
