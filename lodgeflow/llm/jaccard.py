@@ -114,13 +114,14 @@ def _measured(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, n_shingles, node and component_id of every document.
+    """doc_id, text_key, n_shingles, node, root and component_id of every document.
 
     Texts link when their sets of five-word shingles have a Jaccard
     similarity of 0.8 or more; ``component_id`` is the smallest doc_id
     reachable by links. A text without words links with nothing, whatever
     else is equal, and is its own component. Repeated rows stay. ``node``
-    identifies the set, ``text_key`` (an MD5) the text.
+    identifies the set, ``text_key`` (an MD5) the text, and ``root`` the
+    component, also where a doc_id is NULL or stands for several texts.
     """
     texts = docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
     everyone = Window.partitionBy("key")
@@ -168,18 +169,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = profiles.drop("head", "tail").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = known.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return known.join(smallest, "root", "left").select(
-        "doc_id", "text_key", "n_shingles", "node", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_key", "n_shingles", "node", "root", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows and columns of ``docs`` without near duplicates: of each component the smallest doc_id stays.
 
-    Texts without words all stay. Of rows that repeat both doc_id and text one
-    stays; where a doc_id has several texts, the one of smallest MD5 does.
+    Texts without words all stay. Where the smallest doc_id has several texts
+    in a component, the one of smallest MD5 stays; a NULL doc_id comes last.
+    Unlike texts never replace each other, whatever their doc_ids.
     """
-    groups = near_duplicates(docs).filter("n_shingles > 0")
-    chosen = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("text_key").alias("_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("_first"), F.col("text_key").alias("_text")))
+    chosen = near_duplicates(docs).filter("n_shingles > 0").groupBy("root").agg(first.alias("one")).select("one._first", "one._text")
     keyed = docs.withColumn("_key", F.md5(F.coalesce("text", F.lit("")))).withColumn("_id", F.col("doc_id"))
     wordy = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    kept = keyed.filter(wordy).join(chosen, F.col("_id").eqNullSafe(F.col("component_id")) & (keyed["_key"] == chosen["_key"]), "left_semi")
+    kept = keyed.filter(wordy).join(chosen, F.col("_id").eqNullSafe(F.col("_first")) & (F.col("_key") == F.col("_text")), "left_semi")
     return kept.dropDuplicates(["_id", "_key"]).select(docs.columns).union(docs.filter(~wordy))

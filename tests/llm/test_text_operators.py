@@ -72,6 +72,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert kept == {c for _, _, c in expected}
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    a, b, c = (" ".join(words(random.Random(i), 40)) for i in range(3))
+    rows = [(None, a), (None, b), (None, b + " end"), (5, a + " end"), (7, b), (7, c), (8, c + " end")]
+    kept = one_of_each(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(5, a + " end"), (7, b), (7, c)])
+
+
 def test_empty_tables_give_no_rows(spark, scratch):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates(none).count() == without_repeats(none).count() == balanced_shards(none, 4).count() == pseudonymized(none, "k").count() == 0
