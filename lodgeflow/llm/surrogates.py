@@ -21,13 +21,19 @@ FIRST_MALE = "Adam Boris Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Ma
 SYLLABLES = "ba be bo da de do fa fi ga go ka ke ko la le li lo ma me mi mo na ne no pa pe po ra re ri ro sa se so ta te ti to va vi vo".split()
 #: Latin letters of surrogate names, and the letters that stand for them in other scripts.
 LATIN, CYRILLIC, GREEK = "abcdefghijklmnoprstuvxz", "абкдефгхийклмнопрстувкз", "αβκδεφγχιικλμνοπρστυβξζ"
+#: What stands for other characters of secrets: the first class that fits counts. Letters of further scripts become Latin ones.
+OTHER_CHARACTERS = {
+    r"[\p{IsCyrillic}&&\p{Lu}]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя",
+    r"[\p{IsGreek}&&\p{Lu}]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"\p{Lu}": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"[\p{L}\p{M}]": "abcdefghijklmnopqrstuvwxyz", r"\p{N}": "0123456789", "(?s).": "!#$%&*+?@^~",
+}
 
 _NAME = r"\p{Lu}[\p{Ll}\p{M}]+(?:-\p{Lu}[\p{Ll}\p{M}]+)?"
 #: A value's type, and how it looks; where several fit, the first counts.
 PATTERNS = {
     "email": r"[\w.%+-]++@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9_-]{20,})"
-              r"|(?<=[=:][ \"']{0,3})(?<=(?:password|passwd|pwd|secret|token|api_key|apikey) {0,2}[=:] {0,2}[\"']?)[^\s\"'=:]{6,}",
+              r"|(?<=[=:][ \"']{0,3})(?<=(?i:password|passwd|pwd|secret|token|api_key|apikey) {0,2}[=:] {0,2}[\"']?)[^\s\"'=:]{6,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
@@ -50,12 +56,18 @@ def _pick(digest: Column, i: Column, choices: list[str]) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), (F.pmod(F.xxhash64(digest, i), F.lit(len(choices))) + 1).cast("int"))
 
 
-def _same_format(value: Column, digest: Column) -> Column:
-    """Digits for digits, small letters for small, capitals for capitals; all else stays."""
+def _same_format(value: Column, digest: Column, all_new: Column) -> Column:
+    """Digits for digits, small letters for small, capitals for capitals; all else stays, or is drawn from its own class where ``all_new``.
+
+    ``-``, ``_``, ``.`` and ``/`` shape a value and always stay.
+    """
     def change(char: Column, i: Column) -> Column:
         draw = lambda letters: F.substr(F.lit(letters), (F.pmod(F.xxhash64(digest, i), F.lit(len(letters))) + 1).cast("int"), F.lit(1))
-        return (F.when(char.between("0", "9"), draw("0123456789")).when(char.between("a", "z"), draw("abcdefghijklmnopqrstuvwxyz"))
-                .when(char.between("A", "Z"), draw("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).otherwise(char))
+        new = (F.when(char.between("0", "9"), draw("0123456789")).when(char.between("a", "z"), draw("abcdefghijklmnopqrstuvwxyz"))
+               .when(char.between("A", "Z"), draw("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).when(~all_new | char.isin("-", "_", ".", "/"), char))
+        for kind, letters in OTHER_CHARACTERS.items():
+            new = new.when(char.rlike(kind), draw(letters))
+        return new.otherwise(char)
     return F.array_join(F.transform(F.split(value, ""), change), "")
 
 
@@ -72,7 +84,7 @@ def with_surrogates(values: DataFrame, key: str) -> DataFrame:
     value, more = F.col("value"), F.col("attempt")
     digest = F.sha2(F.concat_ws("\x00", F.lit(key), "kind", "value", more.cast("string")), 256)
     syllables = lambda count, salt: F.array_join(F.transform(F.sequence(F.lit(1), count), lambda i: _pick(F.col("digest"), i + salt, SYLLABLES)), "")
-    drawn = values.withColumn("digest", digest).withColumn("drawn", _same_format(value, F.col("digest")))
+    drawn = values.withColumn("digest", digest).withColumn("drawn", _same_format(value, F.col("digest"), F.col("kind") == "secret"))
     octet = lambda i: (F.pmod(F.xxhash64("digest", F.lit(i)), F.lit(254)) + 1).cast("string")
     title = F.regexp_extract(value, r"^(\S+) ", 1)
     female = F.regexp_replace(title, r"\.$", "").isin(*TITLES_FEMALE)
@@ -81,14 +93,17 @@ def with_surrogates(values: DataFrame, key: str) -> DataFrame:
     latin = F.when(F.size(F.split(value, " ")) > 2, F.concat_ws(" ", first, last)).otherwise(last)
     other = lambda letters: F.translate(latin, LATIN + LATIN.upper(), letters + letters.upper())
     name = F.when(value.rlike(r"\p{IsCyrillic}"), other(CYRILLIC)).when(value.rlike(r"\p{IsGreek}"), other(GREEK)).otherwise(latin)
-    local = F.concat(F.substring_index("drawn", "@", 1), F.when(more > 0, syllables(more, 200)).otherwise(""))
+    longer = F.when(more > 0, syllables(more, 200)).otherwise("")  # few values fit a short format, so a retry adds to it
+    local = F.concat(F.substring_index("drawn", "@", 1), longer)
     domain = F.concat(F.lit("@mail."), syllables(F.lit(2), 300), F.lit(".example"))
     return drawn.withColumn(
         "surrogate",
         F.when(F.col("kind") == "email", F.concat(local, domain)).when(F.col("kind") == "ip", F.concat_ws(".", *map(octet, range(4))))
         .when(F.col("kind") == "card", _checked_card(F.col("drawn"))).when(F.col("kind") == "name", F.concat_ws(" ", title, name))
+        .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.expr("substring(drawn, 5)"), F.when(F.col("kind") == "secret", longer).otherwise("")))
+        .when(F.col("kind") == "secret", F.concat("drawn", longer))
         .when(value.startswith("+"), F.concat(F.regexp_extract(value, r"^(\+\d{1,3})(?=\D)|^\+", 0), F.expr("substring(drawn, length(regexp_extract(value, '^([+][0-9]{1,3})(?=[^0-9])|^[+]', 0)) + 1)")))
-        .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.expr("substring(drawn, 5)"))).otherwise(F.col("drawn")),
+        .otherwise(F.col("drawn")),
     ).drop("digest", "drawn")
 
 

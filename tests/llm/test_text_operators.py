@@ -130,6 +130,16 @@ def test_surrogates_keep_type_and_links(spark):
     assert (found[3].text, found[4].text) == ("clean 2024-01-02", None)
 
 
+def test_secrets_of_any_characters_are_replaced(spark):
+    # all secrets are made up for this test
+    secrets = ["********", "------", "пароль", "Κωδικός", "密码密码密码", "hunter22", "+++++++", *[f"{c}-----" for c in "0123456789"]]
+    heads = ["password: ", "Password: ", "API_KEY=", "Token = "]
+    docs = spark.createDataFrame([(i, heads[i % 4] + s) for i, s in enumerate(secrets)], DOCS)
+    found = {r.doc_id: r for r in pseudonymized(docs, "key").collect()}
+    new = [found[i].text.removeprefix(heads[i % 4]) for i in range(len(secrets))]
+    assert all(r.n_replaced == 1 for r in found.values()) and len(set(new)) == len(secrets) and not set(new) & set(secrets)
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=4).astype(np.float32).tolist()) for i in range(300)] + [(300, None), (320, [float("nan")] * 4), (7, [0.5] * 4), (7, [0.5] * 4)]
