@@ -1,10 +1,11 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: words in lower case, with typed placeholders for
-numbers, names and units. Windows of template tokens are looked up by hash.
-Where enough of a question lines up with a document, the values in the
-placeholders are compared: a question asked again with new values replaces
-each value the same way wherever it stands.
+numbers, names and units. Windows of template tokens are looked up by hash at
+every position. Where enough of a question lines up with a document, the values
+in the placeholders are compared: a question asked again with new values
+replaces each value the same way wherever it stands. Questions that are too
+short for a window, or have too few words, must stand in the document as they are.
 """
 
 from __future__ import annotations
@@ -12,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Template tokens in a window, and the distance between a document's windows.
+#: Template tokens in a window.
 WINDOW = 8
-STRIDE = 4
 #: Words that a question's window must have besides placeholders.
 LEAST_WORDS = 4
 #: Part of a question that must line up with the document.
@@ -27,6 +27,8 @@ UNITS = ("mm cm m km g kg mg t l ml s ms min h hz kb mb gb tb w kw v a j n pa k
          "seconds minutes hours days weeks months years").split()
 NAME_MARK = "\x01"
 _NAME = r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})"
+#: Tokens of questions that must stand as they are: signs count too, as in 2 + 2.
+_EXACT_TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,:]\p{N}+)*|[\p{S}%*/-]"
 _TOKEN = NAME_MARK + r"?[\p{L}\p{M}]+|\p{N}+(?:[.,:]\p{N}+)*|[%€$£°]"
 
 
@@ -48,59 +50,99 @@ def template(tokens: Column) -> Column:
     return F.zip_with(tokens, before, typed)
 
 
-def windows(tokens: Column, stride: int) -> Column:
-    """Position and hash of every ``stride``-th window; none for fewer than ``WINDOW`` tokens."""
-    starts = F.when(F.size(tokens) >= WINDOW, F.sequence(F.lit(0), F.size(tokens) - WINDOW, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(tokens, i + 1, WINDOW)).alias("hash")))
+def exact_tokens(text: Column) -> Column:
+    """Lower-case words, numbers and signs in order, without punctuation."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_EXACT_TOKEN), F.lit(0))
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold a benchmark item: doc_id, text_key, item_id, share, same_values.
+def windows(tokens: Column, length: int = WINDOW) -> Column:
+    """Position and hash of every window; none for fewer than ``length`` tokens."""
+    starts = F.when(F.size(tokens) >= length, F.sequence(F.lit(0), F.size(tokens) - length)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(tokens, i + 1, length)).alias("hash")))
 
-    ``share`` is the part of the item's template found in one stretch of the
-    document; ``same_values`` is false where the item was asked with other
-    values. A run of ``WINDOW + STRIDE - 1`` equal template tokens is always
-    found, so shorter items are not searched for; nor are runs of mere
-    placeholders. NULL and empty texts match nothing. Equal documents give
-    one row per doc_id and item. ``text_key`` is ``text_key(text)``.
+
+def _sent(sought: DataFrame) -> DataFrame:
+    return F.broadcast(sought) if sought.count() <= BROADCAST_WINDOWS else sought
+
+
+def _with_equal(lined_up: DataFrame) -> DataFrame:
+    """``lined_up`` with ``whole``: all equal tokens at a shift.
+
+    It has their positions in the item (``at``), ``steady`` where old and
+    new values match one to one, and ``same`` where all values are unchanged.
     """
-    items = benchmark.select("item_id", raw_tokens(F.col("text")).alias("item_raw")).withColumn("item", template(F.col("item_raw")))
-    items = items.filter(F.size("item") >= WINDOW + STRIDE - 1).distinct()
-    words = lambda i: F.size(F.filter(F.slice("item", i + 1, WINDOW), lambda t: ~t.startswith("#")))
-    sought = (
-        items.select("item_id", "item", F.explode(windows(F.col("item"), 1)).alias("w"))
-        .filter(words(F.col("w.at")) >= LEAST_WORDS)
-        .select("item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"))
+    def judged(at: Column) -> Column:
+        slots = F.array_distinct(F.transform(
+            F.filter(at, lambda i: F.get("item", i).startswith("#")),
+            lambda i: F.struct(F.lower(F.get("item_raw", i)).alias("asked"), F.lower(F.get("doc_raw", i + F.col("shift"))).alias("found"))))
+        return F.struct(
+            at.alias("at"), ((F.size(F.array_distinct(F.transform(slots, lambda s: s.asked))) == F.size(slots)) & (F.size(F.array_distinct(F.transform(slots, lambda s: s.found))) == F.size(slots))).alias("steady"),
+            (~F.exists(slots, lambda s: s.asked != s.found)).alias("same"))
+    equal = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: (i + F.col("shift") >= 0) & F.get("item", i).eqNullSafe(F.get("doc", i + F.col("shift"))))
+    return (
+        lined_up.withColumn("equal", equal).withColumn("whole", judged(F.col("equal")))
     )
-    if sought.count() <= BROADCAST_WINDOWS:
-        sought = F.broadcast(sought)
-    key = text_key(F.col("text"))
-    raw = docs.select("doc_id", key.alias("text_key"), raw_tokens(F.col("text")).alias("raw"))
-    tokens = raw.select("doc_id", "text_key", template(F.col("raw")).alias("doc"))
+
+
+def _asked_again(docs: DataFrame, items: DataFrame, sought: DataFrame) -> DataFrame:
+    """Leaks of ``items`` whose windows are ``sought`` (item_id, item_at, hash)."""
+    raw = docs.select(text_key(F.col("text")).alias("text_key"), raw_tokens(F.col("text")).alias("raw"))
     hits = (
-        tokens.select("doc_id", "text_key", F.explode(windows(F.col("doc"), STRIDE)).alias("w"))
-        .select("doc_id", "text_key", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
-        .join(sought, "hash")
-        .select("doc_id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+        raw.select("text_key", template(F.col("raw")).alias("doc"))
+        .select("text_key", F.explode(windows(F.col("doc"))).alias("w"))
+        .select("text_key", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
+        .join(_sent(sought), "hash")
+        .select("text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     )
     shifts = hits.groupBy("text_key", "item_id").agg(F.collect_set("shift").alias("shifts"))
-    texts = docs.select("doc_id", key.alias("text_key"), "text").join(shifts, "text_key").join(items, "item_id")
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text").join(shifts, "text_key").join(items, "item_id")
     lined_up = texts.withColumn("doc_raw", raw_tokens(F.col("text"))).withColumn("doc", template(F.col("doc_raw"))).select(
         "doc_id", "text_key", "item_id", "item", "item_raw", "doc", "doc_raw", F.explode("shifts").alias("shift"))
-    equal = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: (i + F.col("shift") >= 0) & F.get("item", i).eqNullSafe(F.get("doc", i + F.col("shift"))))
-    slots = F.array_distinct(F.transform(
-        F.filter("equal", lambda i: F.get("item", i).startswith("#")),
-        lambda i: F.struct(F.lower(F.get("item_raw", i)).alias("asked"), F.lower(F.get("doc_raw", i + F.col("shift"))).alias("found"))))
-    one_to_one = (F.size(F.array_distinct("slots.asked")) == F.size("slots")) & (F.size(F.array_distinct("slots.found")) == F.size("slots"))
+    size = F.size("item")
+    parts = _with_equal(lined_up).select(
+        "doc_id", "text_key", "item_id", size.alias("size"),
+        F.when(F.col("whole.steady"), F.size("whole.at")).otherwise(0).alias("n"), F.when(F.col("whole.same"), F.size("whole.at")).otherwise(0).alias("n_same"))
+    found = parts.groupBy("doc_id", "text_key", "item_id", "size").agg(
+        F.max("n").alias("n"), F.max("n_same").alias("n_same"))
+    enough = lambda n: F.col(n) / F.col("size") >= LEAST_SHARE
+    return found.filter(enough("n")).select("doc_id", "text_key", "item_id", (F.col("n") / F.col("size")).alias("share"), enough("n_same").alias("same_values"))
+
+
+def _word_for_word(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Leaks of ``items`` (item_id, exact) that stand in a document as they are."""
+    items = items.withColumn("length", F.least(F.size("exact"), F.lit(WINDOW)))
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())
+    sought = _sent(items.select("item_id", "exact", F.xxhash64(F.slice("exact", F.lit(1), F.col("length"))).alias("hash")))
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), exact_tokens(F.col("text")).alias("doc"))
+    starts = F.concat(*[windows(F.col("doc"), n) for n in lengths]) if lengths else F.array().cast("array<struct<at:int,hash:bigint>>")
     return (
-        lined_up.withColumn("equal", equal).withColumn("slots", slots)
-        .withColumn("share", F.size("equal") / F.size("item"))
-        .filter((F.col("share") >= LEAST_SHARE) & one_to_one)
-        .groupBy("doc_id", "text_key", "item_id")
-        .agg(F.max("share").alias("share"), F.max(~F.exists("slots", lambda s: s.asked != s.found)).alias("same_values"))
+        texts.select("doc_id", "text_key", "doc", F.explode(starts).alias("w")).withColumn("hash", F.col("w.hash")).join(sought, "hash")
+        .filter(F.slice("doc", F.col("w.at") + 1, F.size("exact")) == F.col("exact"))
+        .select("doc_id", "text_key", "item_id", F.lit(1.0).alias("share"), F.lit(True).alias("same_values")).distinct()
     )
 
 
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents that hold a benchmark item: doc_id, text_key, item_id, share, same_values.
+
+    ``share`` is the part of the item's template found in one stretch of the
+    document; ``same_values`` is false where the item was asked
+    with other values. Items without a window of ``LEAST_WORDS`` words are found
+    where they stand word for word. NULL and empty texts match nothing. Equal
+    documents give one row per doc_id and item. ``text_key`` is
+    ``text_key(text)``.
+    """
+    items = benchmark.select("item_id", exact_tokens(F.col("text")).alias("exact"), raw_tokens(F.col("text")).alias("item_raw"))
+    items = items.withColumn("item", template(F.col("item_raw"))).filter(F.size("exact") > 0).distinct()
+    words = lambda i: F.size(F.filter(F.slice("item", i + 1, WINDOW), lambda t: ~t.startswith("#")))
+    items = items.withColumn("windows", F.filter(windows(F.col("item")), lambda w: words(w["at"]) >= LEAST_WORDS))
+    long = items.filter(F.size("windows") > 0)
+    sought = long.select("item_id", F.explode("windows").alias("w")).select("item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"))
+    found = _asked_again(docs, long.select("item_id", "item", "item_raw"), sought)
+    short = items.filter(F.size("windows") == 0).select("item_id", "exact")
+    return found if short.isEmpty() else found.union(_word_for_word(docs, short))
+
+
 def text_key(text: Column) -> Column:
     """Tells different texts of one doc_id apart; NULL counts as empty."""
     return F.md5(F.coalesce(text, F.lit("")))

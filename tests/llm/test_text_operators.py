@@ -118,6 +118,17 @@ def test_questions_with_other_values_are_found(spark):
     assert sorted(r.doc_id for r in without_leaks(docs, items).collect()) == [3, 4, 5, 6]
 
 
+def test_short_and_changed_questions_are_found_anywhere(spark):
+    items = spark.createDataFrame([
+        (1, "What is the capital of France?"), (2, "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"), (3, "12 + 7 + 5 + 9 + 1 + 30 + 8 + 2 + 6 = ?"),
+        ], "item_id long, text string")
+    rows = [(k, f"{'so ' * k}Anna has 5 apples. Anna buys 3 more. How many apples does Anna have?") for k in range(4)]
+    rows += [(10, "Quiz: what is the capital of France? Paris"), (11, "what is the capital of Spain"), (12, "so 12 + 7 + 5 + 9 + 1 + 30 + 8 + 2 + 6 = 80"), (13, "12 - 7 + 5 + 9 + 1 + 30 + 8 + 2 + 6")]
+    found = benchmark_leaks(spark.createDataFrame(rows, DOCS), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.same_values) for r in found) == [
+        *[(k, 2, False) for k in range(4)], (10, 1, True), (12, 3, True)]
+
+
 def test_surrogates_keep_type_and_links(spark):
     docs = spark.createDataFrame([
         (1, "Mrs. Anna Smith, anna@x.org, +1 (286) 555-5136, anna@x.org", 0), (2, "anna@x.org or bob@x.org, 10.2.3.4", 0), (3, "clean 2024-01-02", 0), (4, None, 0)],
