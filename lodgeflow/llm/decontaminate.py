@@ -19,6 +19,10 @@ WINDOW = 8
 LEAST_WORDS = 4
 #: Part of a question that must line up with the document.
 LEAST_SHARE = 0.4
+#: Tokens in a row that count where a question is found in several parts.
+LEAST_RUN = 4
+#: Tokens in a row with unchanged values that are a leak, whatever their share of the question.
+LONG_RUN = 40
 #: Question windows up to this number are sent to every task (24 MB); more are joined by hash.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -65,22 +69,26 @@ def _sent(sought: DataFrame) -> DataFrame:
     return F.broadcast(sought) if sought.count() <= BROADCAST_WINDOWS else sought
 
 
-def _with_equal(lined_up: DataFrame) -> DataFrame:
-    """``lined_up`` with ``whole``: all equal tokens at a shift.
+def _with_runs(lined_up: DataFrame) -> DataFrame:
+    """``lined_up`` with ``whole`` and ``runs``: all equal tokens at a shift, and those in a row.
 
-    It has their positions in the item (``at``), ``steady`` where old and
-    new values match one to one, and ``same`` where all values are unchanged.
+    Each has its positions in the item (``at``), ``steady`` where no old value
+    stands for two new ones, and ``same`` where all values are unchanged.
     """
     def judged(at: Column) -> Column:
         slots = F.array_distinct(F.transform(
             F.filter(at, lambda i: F.get("item", i).startswith("#")),
             lambda i: F.struct(F.lower(F.get("item_raw", i)).alias("asked"), F.lower(F.get("doc_raw", i + F.col("shift"))).alias("found"))))
         return F.struct(
-            at.alias("at"), ((F.size(F.array_distinct(F.transform(slots, lambda s: s.asked))) == F.size(slots)) & (F.size(F.array_distinct(F.transform(slots, lambda s: s.found))) == F.size(slots))).alias("steady"),
+            at.alias("at"), (F.size(F.array_distinct(F.transform(slots, lambda s: s.asked))) == F.size(slots)).alias("steady"),
             (~F.exists(slots, lambda s: s.asked != s.found)).alias("same"))
     equal = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: (i + F.col("shift") >= 0) & F.get("item", i).eqNullSafe(F.get("doc", i + F.col("shift"))))
+    firsts = F.filter("equal", lambda p, k: (k == 0) | (F.get("equal", k - 1) != p - 1))
+    lasts = F.filter("equal", lambda p, k: (k == F.size("equal") - 1) | (F.get("equal", k + 1) != p + 1))
+    rows = F.filter(F.zip_with("firsts", "lasts", lambda a, b: F.sequence(a, b)), lambda r: F.size(r) >= LEAST_RUN)
     return (
-        lined_up.withColumn("equal", equal).withColumn("whole", judged(F.col("equal")))
+        lined_up.withColumn("equal", equal).withColumn("firsts", firsts).withColumn("lasts", lasts)
+        .withColumn("whole", judged(F.col("equal"))).withColumn("runs", F.transform(rows, judged))
     )
 
 
@@ -99,12 +107,16 @@ def _asked_again(docs: DataFrame, items: DataFrame, sought: DataFrame) -> DataFr
     lined_up = texts.withColumn("doc_raw", raw_tokens(F.col("text"))).withColumn("doc", template(F.col("doc_raw"))).select(
         "doc_id", "text_key", "item_id", "item", "item_raw", "doc", "doc_raw", F.explode("shifts").alias("shift"))
     size = F.size("item")
-    parts = _with_equal(lined_up).select(
+    covered = lambda keep: F.flatten(F.transform(F.filter("runs", keep), lambda r: r.at))
+    parts = _with_runs(lined_up).select(
         "doc_id", "text_key", "item_id", size.alias("size"),
-        F.when(F.col("whole.steady"), F.size("whole.at")).otherwise(0).alias("n"), F.when(F.col("whole.same"), F.size("whole.at")).otherwise(0).alias("n_same"))
+        F.when(F.col("whole.steady"), F.size("whole.at")).otherwise(0).alias("n"), F.when(F.col("whole.same"), F.size("whole.at")).otherwise(0).alias("n_same"),
+        covered(lambda r: r.steady).alias("at"), covered(lambda r: r.same).alias("at_same"),
+        F.exists("runs", lambda r: r.same & (F.size(r.at) >= LONG_RUN)).alias("long"))
+    together = lambda at: F.size(F.array_distinct(F.flatten(F.collect_set(at))))
     found = parts.groupBy("doc_id", "text_key", "item_id", "size").agg(
-        F.max("n").alias("n"), F.max("n_same").alias("n_same"))
-    enough = lambda n: F.col(n) / F.col("size") >= LEAST_SHARE
+        F.greatest(F.max("n"), together("at")).alias("n"), F.greatest(F.max("n_same"), together("at_same")).alias("n_same"), F.max("long").alias("long"))
+    enough = lambda n: F.col("long") | (F.col(n) / F.col("size") >= LEAST_SHARE)
     return found.filter(enough("n")).select("doc_id", "text_key", "item_id", (F.col("n") / F.col("size")).alias("share"), enough("n_same").alias("same_values"))
 
 
@@ -125,9 +137,10 @@ def _word_for_word(docs: DataFrame, items: DataFrame) -> DataFrame:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, text_key, item_id, share, same_values.
 
-    ``share`` is the part of the item's template found in one stretch of the
-    document; ``same_values`` is false where the item was asked
-    with other values. Items without a window of ``LEAST_WORDS`` words are found
+    ``share`` is the part of the item's template found in the document, in one
+    stretch or in several; ``same_values`` is false where the item was asked
+    with other values. ``LONG_RUN`` unchanged tokens in a row count whatever
+    their share. Items without a window of ``LEAST_WORDS`` words are found
     where they stand word for word. NULL and empty texts match nothing. Equal
     documents give one row per doc_id and item. ``text_key`` is
     ``text_key(text)``.

@@ -119,14 +119,18 @@ def test_questions_with_other_values_are_found(spark):
 
 
 def test_short_and_changed_questions_are_found_anywhere(spark):
+    rng = random.Random(6)
+    plain = lambda n: " ".join("".join(rng.choice("bcdfgklmnprst") for _ in range(7)) for _ in range(n))
+    long, thirds = plain(300), [plain(12) for _ in range(3)]
     items = spark.createDataFrame([
         (1, "What is the capital of France?"), (2, "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"), (3, "12 + 7 + 5 + 9 + 1 + 30 + 8 + 2 + 6 = ?"),
-        ], "item_id long, text string")
+        (4, "a shop sells 5 pens and 3 books to every child"), (5, long), (6, f"{thirds[0]} then {thirds[1]} then {thirds[2]}")], "item_id long, text string")
     rows = [(k, f"{'so ' * k}Anna has 5 apples. Anna buys 3 more. How many apples does Anna have?") for k in range(4)]
-    rows += [(10, "Quiz: what is the capital of France? Paris"), (11, "what is the capital of Spain"), (12, "so 12 + 7 + 5 + 9 + 1 + 30 + 8 + 2 + 6 = 80"), (13, "12 - 7 + 5 + 9 + 1 + 30 + 8 + 2 + 6")]
+    rows += [(10, "Quiz: what is the capital of France? Paris"), (11, "what is the capital of Spain"), (12, "so 12 + 7 + 5 + 9 + 1 + 30 + 8 + 2 + 6 = 80"), (13, "12 - 7 + 5 + 9 + 1 + 30 + 8 + 2 + 6"),
+             (14, "a shop sells 4 pens and 4 books to every child"), (15, "first " + " ".join(long.split()[100:200])), (16, f"{thirds[0]} and then {thirds[1]} and then {thirds[2]}")]
     found = benchmark_leaks(spark.createDataFrame(rows, DOCS), items).collect()
     assert sorted((r.doc_id, r.item_id, r.same_values) for r in found) == [
-        *[(k, 2, False) for k in range(4)], (10, 1, True), (12, 3, True)]
+        *[(k, 2, False) for k in range(4)], (10, 1, True), (12, 3, True), (14, 4, False), (15, 5, True), (16, 6, True)]
 
 
 def test_surrogates_keep_type_and_links(spark):
