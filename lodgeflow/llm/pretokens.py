@@ -3,7 +3,8 @@
 Byte-level BPE first splits a text into pretokens (words with their leading
 space, numbers, punctuation, white space) and merges bytes only inside them.
 ``encode_texts`` splits whole batches with array operations and hands each
-distinct pretoken to the tokenizer a single time per worker.
+distinct pretoken to the tokenizer a single time per worker. Texts that hold
+an added token, such as an end mark, go to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lodgeflow.llm.textbytes import prefix_hashes, span_hashes, text_bytes
@@ -62,15 +64,30 @@ def pretoken_starts(chars: np.ndarray, doc_starts: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(1)
-def _worker(path: str) -> tuple[Tokenizer, dict[int, bytes]]:
+def _worker(path: str) -> tuple[Tokenizer, dict[int, bytes], list[str]]:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    return tokenizer, {}, [added.content for added in tokenizer.get_added_tokens_decoder().values()]
 
 
 def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in a row, and how many each text has. Special tokens' names are ordinary text."""
-    tokenizer, known = _worker(path)
+    """Token ids of all texts in a row, and how many each text has, as the tokenizer itself gives them."""
+    tokenizer, _, added = _worker(path)
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    holds = np.zeros(len(texts), bool)
+    for content in added:
+        holds |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
+    if not holds.any():
+        return _encode_words(texts, path)
+    ids, sizes = _encode_words(pc.if_else(pa.array(holds), "", texts), path)
+    parts = np.split(ids, np.cumsum(sizes)[:-1])
+    for i in np.flatnonzero(holds):
+        parts[i] = np.array(tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint16)
+    return np.concatenate(parts), np.array([len(part) for part in parts], np.int64)
+
+
+def _encode_words(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """``encode_texts`` for texts without added tokens."""
+    tokenizer, known, _ = _worker(path)
     data, bounds = text_bytes(texts)
     if not len(data):
         return np.zeros(0, np.uint16), np.zeros(len(texts), np.int64)

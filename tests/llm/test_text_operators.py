@@ -188,13 +188,13 @@ def tokenizer():
 
 def test_tokens_equal_the_tokenizers_own(tokenizer):
     rng = random.Random(1)
-    texts = ["", "'s it's 'tis 'sx I'M", "a \n b\n\n ", "日本語 😀😀 a😀", "<|endoftext|> a"]
+    texts = ["", "'s it's 'tis 'sx I'M", "a \n b\n\n ", "日本語 😀😀 a😀", "<|endoftext|> a", "a <|endoftext|> b", "<|endoftext|><|endoftext|>"]
     texts += ["".join(rng.choice("ab 's'trelvmd  \n\t1!é 😀") for _ in range(rng.randrange(30))) for _ in range(2000)]
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     ids, sizes = encode_texts(pa.array([*texts, None]), tokenizer)
     parts = np.split(ids, np.cumsum(sizes)[:-1])
     assert all(part.tolist() == e.ids for part, e in zip(parts, plain.encode_batch(texts, add_special_tokens=False)))
+    assert len(parts[5]) == 4
 
 
 def test_wavelet_matrix_answers_like_a_list(spark, scratch, tokenizer):
