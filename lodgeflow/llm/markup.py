@@ -26,20 +26,38 @@ ASIDE_NAMES = frozenset(
     "replies respond search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 MAIN_TAGS = frozenset(["article", "main"])
+#: Elements that hold a page or its main text, whatever their class says.
+FRAME_TAGS = MAIN_TAGS | {"html", "body"}
+#: A form with this part of the text that is left is the page itself.
+FORM_SHARE = 0.9
 
 
 def _set_aside(tag: str, names: list[str], within_main: bool) -> bool:
+    if tag in FRAME_TAGS:
+        return False
     words = {part for name in names for part in re.split(r"[^a-z]+", name.lower())}
     if tag == "header" and within_main:  # the heading of an article belongs to it
         return bool(words & (ASIDE_NAMES - {"header"}))
-    return tag in ASIDE_TAGS or bool(words & ASIDE_NAMES)
+    return tag in ASIDE_TAGS - {"form"} or bool(words & (ASIDE_NAMES - {"form"}))
+
+
+def _is_form(tag: str, names: list[str]) -> bool:
+    return tag not in FRAME_TAGS and (tag == "form" or any("form" in re.split(r"[^a-z]+", name.lower()) for name in names))
+
+
+def _without_forms(blocks: list[tuple[str, bool, bool, bool]]) -> list[tuple[str, bool, bool]]:
+    """Blocks (text, set aside, within the main element, in a form) with forms set aside, unless they hold nearly all text."""
+    any_main = any(main for _, _, main, _ in blocks)
+    left = [(len(text), form) for text, aside, main, form in blocks if not aside and (main or not any_main)]
+    is_page = sum(n for n, form in left if form) >= FORM_SHARE * sum(n for n, _ in left)
+    return [(text, aside or (form and not is_page), main) for text, aside, main, form in blocks]
 
 
 def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool, bool]]]:
     """Structure tokens of a page, ``#`` for each text block, and the blocks as (text, set aside, within the main element)."""
     shape: list[str] = []
-    blocks: list[tuple[str, bool, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, set aside, main
+    blocks: list[tuple[str, bool, bool, bool]] = []
+    stack: list[tuple[str, bool, bool, bool]] = []  # tag, set aside, main, in a form
     held: list[str] = []
 
     def close_block() -> None:
@@ -47,7 +65,7 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool, bool]]]:
         held.clear()
         if text:
             shape.append("#")
-            blocks.append((text, bool(stack) and stack[-1][1], bool(stack) and stack[-1][2]))
+            blocks.append((text, *(stack[-1][1:] if stack else (False, False, False))))
 
     done = 0
     for found in _TOKEN.finditer(page):
@@ -57,8 +75,8 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool, bool]]]:
         if not tag:
             continue
         names = [a or b or c for a, b, c in _NAMES.findall(found["attributes"])]
-        aside, main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-        if tag in INLINE and not (names and not found["end"] and _set_aside(tag, names, main)) and not any(t == tag for t, *_ in stack[-1:]):
+        aside, main, form = stack[-1][1:] if stack else (False, False, False)
+        if tag in INLINE and not (names and not found["end"] and (_set_aside(tag, names, main) or _is_form(tag, names))) and not any(t == tag for t, *_ in stack[-1:]):
             continue
         close_block()
         if found["end"]:
@@ -70,9 +88,11 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool, bool]]]:
         elif tag not in VOID:
             if tag in OPEN_ENDED and stack and stack[-1][0] == tag:
                 stack.pop()
-                aside, main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-            stack.append((tag, aside or _set_aside(tag, names, main), main or tag in MAIN_TAGS))
+                aside, main, form = stack[-1][1:] if stack else (False, False, False)
+            if tag in MAIN_TAGS:  # what holds the main text is no form, and no box beside it
+                aside, form = aside and tag != "main", False
+            stack.append((tag, aside or _set_aside(tag, names, main), main or tag in MAIN_TAGS, form or _is_form(tag, names)))
             shape.append(".".join([tag, *sorted(set(" ".join(names).split()))]))
     held.append(page[done:])
     close_block()
-    return shape, blocks
+    return shape, _without_forms(blocks)

@@ -236,6 +236,9 @@ def test_article_without_its_surroundings(spark):
     page = ("<title>t</title><header>Site</header><nav>menu</nav><div class='cookie-notice'>We</div><article><h1>My  title</h1><p>One &amp; <b>t</b>wo"
             "<p>Three<br>four<aside>side</aside><form>go</form><section id=comments><p>nice</section><script>x</script></article><footer>f</footer>")
     assert main_text(page) == "My title One & two Three four"
+    for page in ("<body class='no-sidebar'><p>Text</p>", "<main class='search-results'><p>Text</p></main>", "<article class='social-policy'>Text</article>",
+                 "<form id='form1'><nav>menu</nav><main>Text</main></form>", "<body><form id='form1'><nav>menu</nav><div>Text</div></form></body>"):
+        assert main_text(page) == "Text"
     pages = [(i, "http://a.example/x", f"<article><h1>Title {i}</h1><p>Join our club</p><div>Body {i * 7}</div></article>") for i in range(30)]
     pages += [(40, None, None), (41, "", "")]
     found = {r.page_id: r.text for r in extracted_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
