@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from lodgeflow.llm.markup import page_blocks
 from lodgeflow.llm.storage import stored
 
-#: Different pages that must agree on a text before it counts as template.
-LEAST_PAGES = 12
+#: Pages that share more than this part of the shorter one's text are copies of one article.
+COPY_SHARE = 0.5
 #: Tokens in a repeated group at most.
 LONGEST_GROUP = 12
 #: Parts in which the wrappers of one host are merged first.
@@ -36,12 +36,17 @@ Key = str | tuple
 
 @dataclass
 class Wrapper:
-    """Tokens in order (a tuple is a repeated group), the fixed text of each text token (None: a slot), which are optional."""
+    """Tokens in order (a tuple is a repeated group), the fixed text of each text token (None: a slot), which are optional.
+
+    ``sample`` has the texts of one page, and ``several`` tells whether the
+    pages hold different articles, not just copies of one.
+    """
 
     keys: tuple[Key, ...]
     fixed: tuple[str | None, ...]
     optional: tuple[bool, ...]
-    pages: int = 1
+    sample: frozenset[str] = field(default_factory=frozenset)
+    several: bool = False
 
 
 def fold(keys: list[Key], owned: list[list[int]], groups: frozenset[tuple] = frozenset()) -> tuple[list[Key], list[list[int]]]:
@@ -79,12 +84,18 @@ def first_wrapper(shape: list[str], texts: list[str]) -> Wrapper:
     """The wrapper of a single page."""
     number = iter(range(len(texts)))
     keys, owned = fold(list(shape), [[next(number)] if token == "#" else [] for token in shape])
-    return Wrapper(tuple(keys), tuple(texts[o[0]] if k == "#" else None for k, o in zip(keys, owned)), (False,) * len(keys))
+    return Wrapper(tuple(keys), tuple(texts[o[0]] if k == "#" else None for k, o in zip(keys, owned)), (False,) * len(keys), frozenset(texts))
+
+
+def _copies(a: frozenset[str], b: frozenset[str]) -> bool:
+    """Whether two pages' texts are mostly the same; a page without text is a copy of any."""
+    size = lambda texts: sum(map(len, texts))
+    return size(a & b) > COPY_SHARE * min(size(a), size(b)) or not size(a) or not size(b)
 
 
 def _regrouped(w: Wrapper, groups: frozenset[tuple]) -> Wrapper:
     keys, owned = fold(list(w.keys), [[i] for i in range(len(w.keys))], groups)
-    return Wrapper(tuple(keys), tuple(w.fixed[o[0]] if len(o) == 1 else None for o in owned), tuple(all(w.optional[i] for i in o) for o in owned), w.pages)
+    return Wrapper(tuple(keys), tuple(w.fixed[o[0]] if len(o) == 1 else None for o in owned), tuple(all(w.optional[i] for i in o) for o in owned), w.sample, w.several)
 
 
 def merged(a: Wrapper, b: Wrapper) -> Wrapper:
@@ -103,16 +114,16 @@ def merged(a: Wrapper, b: Wrapper) -> Wrapper:
             keys += a.keys[a1:a2] + b.keys[b1:b2]
             fixed += a.fixed[a1:a2] + b.fixed[b1:b2]
             optional += [True] * (a2 - a1 + b2 - b1)
-    return Wrapper(tuple(keys), tuple(fixed), tuple(optional), a.pages + b.pages)
+    several = a.several or b.several or not _copies(a.sample, b.sample)
+    return Wrapper(tuple(keys), tuple(fixed), tuple(optional), frozenset() if several else max(a.sample, b.sample, key=len), several)
 
 
 def template_texts(w: Wrapper) -> frozenset[str]:
-    """Texts that all pages of the wrapper share, if there are enough pages and single texts that do vary.
+    """Texts that all pages of the wrapper share, if these hold two different articles at least.
 
-    Where nothing varies, the pages are copies of one article and tell nothing.
+    Copies of one article tell nothing about what belongs to it.
     """
-    varies = any(key == "#" and text is None for key, text in zip(w.keys, w.fixed))
-    if w.pages < LEAST_PAGES or not varies:
+    if not w.several:
         return frozenset()
     return frozenset(text for text, optional in zip(w.fixed, w.optional) if text and not optional)
 

@@ -232,6 +232,16 @@ def test_rates_meet_the_targets(spark):
     assert mixed(docs, labels, {"good": 0.5, "poor": 0.5}).select("doc_id").distinct().count() == 101
 
 
+def test_template_needs_two_articles_not_many_pages(spark):
+    body = lambda i: " ".join(words(random.Random(i), 30))
+    page = lambda title, text, date: f"<article><h1>{title}</h1><div>Join our club</div><section>{text}</section><b>{date}</b></article>"
+    pages = [(i, "http://two.example/x", page(f"Title {i}", body(i), f"day {i}")) for i in range(2)]
+    pages += [(i, "http://copies.example/x", page("One title", body(5), f"day {i}")) for i in range(10, 25)]
+    found = {r.page_id: r.text for r in extracted_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found[0] == f"Title 0 {body(0)} day 0" and found[1] == f"Title 1 {body(1)} day 1"
+    assert all(found[i] == f"One title Join our club {body(5)} day {i}" for i in range(10, 25))
+
+
 def test_article_without_its_surroundings(spark):
     page = ("<title>t</title><header>Site</header><nav>menu</nav><div class='cookie-notice'>We</div><article><h1>My  title</h1><p>One &amp; <b>t</b>wo"
             "<p>Three<br>four<aside>side</aside><form>go</form><section id=comments><p>nice</section><script>x</script></article><footer>f</footer>")
