@@ -1,14 +1,14 @@
 """Removal of byte strings that occur more than once in a collection.
 
-Suffixes are ordered only as far as the length that counts, by one digit
-after another, most significant first; suffixes that stay together to the end
-start the same string. Neighbouring suffixes mostly share their first digit,
-so a run of them travels as one row:
+Windows of the length that counts are grouped by fingerprints, not sorted:
+only equality matters, and equal windows have equal fingerprints. Neighbouring
+windows mostly share the first fingerprint (the ``digit``), so a run of them
+travels as one row. Each step splits the groups of the one before:
 
 1. the smallest hash of a ``GRAM``-byte string within the window; runs that
    are alone with theirs are done,
-2. the text of the whole run; equal runs repeat at every start,
-3. the window itself, for runs that are equal only in part.
+2. the hash of the whole run's text; equal runs repeat at every start,
+3. the hash of the window itself, for runs that are equal only in part.
 """
 
 from __future__ import annotations
