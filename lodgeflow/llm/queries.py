@@ -16,6 +16,7 @@ from lodgeflow.llm.storage import stored
 from lodgeflow.llm.surrogates import pseudonymized
 from lodgeflow.llm.topk import exact_top_k
 from lodgeflow.llm.toxicity import toxicity_scores
+from lodgeflow.llm.vectortwins import near_duplicate_vectors
 from lodgeflow.llm.wavelet import shard_documents, write_token_shards
 from lodgeflow.llm.wrappers import extracted_text
 from lodgeflow.session import fresh_folder
@@ -43,6 +44,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return exact_top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
 
 
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every vector, within its label."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"), 0.98).drop("label")
+
+
 def quality_domains(labels: DataFrame) -> DataFrame:
     """The labels table as two domains: good and poor."""
     return labels.select("doc_id", F.col("quality").alias("good"), (1 - F.col("quality")).alias("poor"))
