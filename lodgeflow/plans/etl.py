@@ -11,14 +11,19 @@ rows equal in all columns, so they need no separate repeat removal and pay
 one shuffle (on the key) instead of two. Each write is a new version folder
 that becomes visible only when complete, so a stopped run leaves the
 previous version in place and a rerun from the same input gives the same
-table.
+table. Where a spec divides its table, a merge reads and writes only the
+partitions that its batch touches; rows appended without a key become a
+partition of their own.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeflow.functions import lenient_int_cast, strip_currency
 from lodgeflow.operators.keys import precombine_by_key
@@ -27,7 +32,7 @@ from lodgeflow.operators.upsert import broadcast_limit, merge_prepared, prepare_
 from lodgeflow.plans.specs import DatasetSpec
 from lodgeflow.sources.catalog import register_table
 from lodgeflow.sources.csv import scan_raw_csv
-from lodgeflow.sources.tables import current_version, write_version
+from lodgeflow.sources.tables import MERGE, UNDIVIDED, live_partitions, write_version
 
 DEFAULT_DATABASE = "curated"
 
@@ -48,7 +53,7 @@ class Warehouse:
         """Where the catalog database is created when it does not exist yet."""
         return f"{self.curated_root.rstrip('/')}/_catalog/{self.database}.db"
 
-    def publish(self, spark: SparkSession, table: str, path: str) -> str:
+    def publish(self, spark: SparkSession, table: str, path: str | Mapping[str, str]) -> str:
         return register_table(spark, self.database, table, path, self.database_location)
 
 
@@ -60,27 +65,40 @@ class JobResult:
     quarantine_path: str | None = None
 
 
-def read_table(spark: SparkSession, warehouse: Warehouse, table: str) -> DataFrame | None:
-    """The current version of a curated table, or None before its first write."""
-    path = current_version(spark, warehouse.table_root(table))
-    return spark.read.parquet(path) if path else None
-
-
-def merge_batch(spark: SparkSession, spec: DatasetSpec, target: DataFrame | None, cleaned: DataFrame):
-    """The merged table for a cleaned batch, and a release hook for its persisted copy."""
-    if not spec.keys:
-        return (cleaned if target is None else target.unionByName(cleaned)), (lambda: None)
-    if target is None:
-        return precombine_by_key(reject_null_keys(cleaned, spec.keys), spec.keys, spec.order_by), (lambda: None)
-    prepared = prepare_batch(cleaned, spec.keys, spec.order_by)
-    return merge_prepared(target, prepared, broadcast_limit(spark)), prepared.release
+def read_table(spark: SparkSession, warehouse: Warehouse, table: str, partitions: Collection[str] | None = None) -> DataFrame | None:
+    """The current version of a curated table, or only some of its partitions; None if there is nothing to read."""
+    live = live_partitions(spark, warehouse.table_root(table))
+    folders = [folder for name, folder in live.items() if partitions is None or name in partitions]
+    return spark.read.parquet(*folders) if folders else None
 
 
 def write_curated(
-    spark: SparkSession, spec: DatasetSpec, warehouse: Warehouse, merged: DataFrame, tag: str | None = None
+    spark: SparkSession, spec: DatasetSpec, warehouse: Warehouse, cleaned: DataFrame, merge: bool, tag: str | None = None
 ) -> str:
-    path = write_version(merged, warehouse.table_root(spec.table), tag)
-    warehouse.publish(spark, spec.table, path)
+    """Write a cleaned batch as the table's new version, or merge it into the current one, and publish it."""
+    root = warehouse.table_root(spec.table)
+    live = live_partitions(spark, root) if merge else {}
+    by, value = spec.partition or (None, None)
+    divided = lambda df: df.withColumn(by, value()) if by else df
+    if not live:
+        whole = precombine_by_key(reject_null_keys(cleaned, spec.keys), spec.keys, spec.order_by) if spec.keys else cleaned
+        path = write_version(divided(whole), root, tag, by)
+    elif not spec.keys:
+        path = write_version(cleaned.withColumn("batch", F.lit(tag or uuid.uuid4().hex)), root, tag, "batch", MERGE)
+    else:
+        batch = prepare_batch(cleaned, spec.keys, spec.order_by)
+        try:
+            if by and UNDIVIDED not in live:
+                # One name for each month at most, whatever the size of the batch.
+                touched = {f"{by}={row[0]}" for row in batch.rows.select(value()).distinct().collect()}
+                merged = merge_prepared(read_table(spark, warehouse, spec.table, touched), batch, broadcast_limit(spark))
+                path = write_version(divided(merged), root, tag, by, MERGE)
+            else:
+                merged = merge_prepared(read_table(spark, warehouse, spec.table), batch, broadcast_limit(spark))
+                path = write_version(divided(merged), root, tag, by)
+        finally:
+            batch.release()
+    warehouse.publish(spark, spec.table, live_partitions(spark, root))
     return path
 
 
@@ -113,12 +131,7 @@ def run_etl(
         raw = scan_raw_csv(spark, warehouse.raw_root, spec.name, spec.columns, multiline=spec.multiline)
     cleaned = spec.clean(raw, dedupe=False if spec.keys else None)
     appending = replace is False or (replace is None and bool(spec.keys))
-    target = read_table(spark, warehouse, spec.table) if appending else None
-    merged, release = merge_batch(spark, spec, target, cleaned)
-    try:
-        path = write_curated(spark, spec, warehouse, merged, tag)
-    finally:
-        release()
+    path = write_curated(spark, spec, warehouse, cleaned, appending, tag)
     side = None
     if quarantine:
         held: list = []

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lodgeflow.functions import (
     delete_special_chars,
@@ -44,6 +45,12 @@ LISTINGS_TEXT = ("name", "host_name", "neighbourhood_group", "neighbourhood", "r
 CALENDAR_MONEY = ("price", "adjusted_price")
 
 
+def month_of(column: str) -> Column:
+    """The month of a date text (``2026-10``); ``other`` for anything but a date."""
+    day = F.col(column)
+    return F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.substring(day, 1, 7)).otherwise("other")
+
+
 @dataclass(frozen=True)
 class ValueProbe:
     """How the audit recomputes a raw value and where it looks for it in curated."""
@@ -65,6 +72,8 @@ class DatasetSpec:
     defaults: Mapping[str, str] = field(default_factory=dict)
     key_column: str | None = None
     order_by: tuple[str, ...] = ()
+    # Divides the curated table: a column name and its value, which the record key determines.
+    partition: tuple[str, Callable[[], Column]] | None = None
     # audit settings
     forbidden_patterns: Mapping[str, str] = field(default_factory=dict)
     uppercase_columns: tuple[str, ...] = ()
@@ -134,6 +143,7 @@ CALENDAR = DatasetSpec(
     money_columns=CALENDAR_MONEY,
     defaults={"minimum_nights": "1"},
     key_column="key",
+    partition=("month", lambda: month_of("date")),
     forbidden_patterns={c: "[$]" for c in CALENDAR_MONEY},
     expected_loss=0,
     expected_type_changes={c: ("string", "int") for c in CALENDAR_MONEY},

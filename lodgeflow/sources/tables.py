@@ -1,11 +1,12 @@
-"""Versioned Parquet tables: every write is a new, complete version folder.
-
-A table lives at ``<table_root>/`` and each write lands in a fresh
-``<table_root>/v<timestamp>-<id>/`` folder. A version counts only once the
-writer's commit marker ``_SUCCESS`` is present, so a write that stops half
-way is never read and the previous version stays readable until the new one
-is complete. Readers pick the newest complete version; the catalog table is
-repointed to it after each write.
+"""Versioned Parquet tables: every write is a new folder that counts once it is complete.
+
+A table lives at ``<table_root>/``. A whole version lands in a fresh folder
+``v<timestamp>-<id>``. A merge that leaves most of the table as it is writes a
+folder ``m<timestamp>-<id>`` with only the partitions it touched
+(``month=2026-10``); each partition is read from the newest folder that holds
+it, so the files of all others stay where they are. A folder counts only once
+the writer's commit marker ``_SUCCESS`` is there: readers see all of a write or
+nothing of it, and a stopped write is never read.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "v"
+WHOLE, MERGE = "v", "m"
 COMMIT_MARKER = "_SUCCESS"
+#: Stands for the partition of a table that has none.
+UNDIVIDED = ""
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,8 +33,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def complete_versions(spark: SparkSession, table_root: str) -> list[str]:
-    """Complete version folders of a table, oldest first (names sort by time)."""
+def complete_versions(spark: SparkSession, table_root: str, kinds: str = WHOLE) -> list[str]:
+    """Complete folders of a table, oldest first: whole versions, or also merges (``WHOLE + MERGE``)."""
     fs, root = _fs(spark, table_root)
     if not fs.exists(root):
         return []
@@ -39,35 +42,56 @@ def complete_versions(spark: SparkSession, table_root: str) -> list[str]:
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+        if status.isDirectory() and name.startswith(tuple(kinds)):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
                 found.append(name)
-    return [f"{table_root.rstrip('/')}/{n}" for n in sorted(found)]
+    return [f"{table_root.rstrip('/')}/{n}" for n in sorted(found, key=lambda n: n[1:])]
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """The newest complete version folder, or None when the table has none yet."""
+    """The newest complete whole version, or None when the table has none yet."""
     versions = complete_versions(spark, table_root)
     return versions[-1] if versions else None
 
 
-def new_version_path(table_root: str, tag: str | None = None) -> str:
-    return f"{table_root.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
+def live_partitions(spark: SparkSession, table_root: str) -> dict[str, str]:
+    """The folder that now holds each partition, by name (``month=2026-10``); empty before the first write."""
+    live: dict[str, str] = {}
+    for folder in complete_versions(spark, table_root, WHOLE + MERGE):
+        fs, path = _fs(spark, folder)
+        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory() and "=" in s.getPath().getName()]
+        if folder.rsplit("/", 1)[-1].startswith(WHOLE):
+            live = {} if names else {UNDIVIDED: folder}
+        live |= {name: f"{folder}/{name}" for name in names}
+    return dict(sorted(live.items()))
+
+
+def new_version_path(table_root: str, tag: str | None = None, kind: str = WHOLE) -> str:
+    return f"{table_root.rstrip('/')}/{kind}{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
 
 
 def has_version(spark: SparkSession, table_root: str, tag: str) -> bool:
-    """Whether a complete version was written under ``tag``."""
-    return any(path.endswith(f"-{tag}") for path in complete_versions(spark, table_root))
+    """Whether a complete version or merge was written under ``tag``."""
+    return any(path.endswith(f"-{tag}") for path in complete_versions(spark, table_root, WHOLE + MERGE))
 
 
-def write_version(df: DataFrame, table_root: str, tag: str | None = None) -> str:
+def write_version(df: DataFrame, table_root: str, tag: str | None = None, by: str | None = None, kind: str = WHOLE) -> str:
     """Write ``df`` as a new version of the table and return its folder.
 
-    The folder is new, so the write never overwrites what the same plan may
-    be reading (the current version).
+    ``by`` names the column that divides the table; it is kept in the folder
+    names alone. As a ``MERGE``, ``df`` replaces the partitions it holds. The
+    folder is new, so the write never overwrites what the same plan may be
+    reading (the current version).
     """
-    path = new_version_path(table_root, tag)
-    df.write.mode("errorifexists").parquet(path)
+    path = new_version_path(table_root, tag, kind)
+    if by is None:
+        df.write.mode("errorifexists").parquet(path)
+        return path
+    # One shuffle gathers each partition's rows, so that many tasks do not write a small file each.
+    df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    if kind == WHOLE and live_partitions(df.sparkSession, table_root) == {UNDIVIDED: path}:
+        # A table without rows has no partitions; an empty file keeps its columns.
+        df.drop(by).limit(0).write.mode("append").parquet(path)
     return path
 
 
