@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         for name in args.datasets:
             if args.format == "csv":
                 spec = SPECS[name]
-                export = scan_raw_csv(spark, args.source, f"{name}.csv", spec.columns, spec.multiline, keep_nulls=True)
+                export = scan_raw_csv(spark, args.source, f"{name}.csv", spec.columns, keep_nulls=True)
             else:
                 export = spark.read.parquet(f"{args.source.rstrip('/')}/{name}.parquet")
             land_raw_csv(export, args.raw_root, name)
@@ -72,8 +72,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         curated = read_table(spark, warehouse, spec.table)
         if curated is None:
             raise FileNotFoundError(f"{spec.table} has no complete version under {args.curated_root}")
-        pairs.append((spec, scan_raw_csv(spark, args.raw_root, spec.name, spec.columns, spec.multiline), curated,
-                      scan_raw_csv(spark, args.raw_root, spec.name, spec.columns, spec.multiline, keep_nulls=True)))
+        pairs.append((spec, scan_raw_csv(spark, args.raw_root, spec.name, spec.columns), curated,
+                      scan_raw_csv(spark, args.raw_root, spec.name, spec.columns, keep_nulls=True)))
     report = run_audit(spark, pairs)
     report.write.mode("errorifexists").parquet(f"{args.report.rstrip('/')}/report")
     written = spark.read.parquet(f"{args.report.rstrip('/')}/report")

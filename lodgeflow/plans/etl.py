@@ -128,7 +128,7 @@ def run_etl(
     version, for callers that must know whether a batch has been written.
     """
     if raw is None:
-        raw = scan_raw_csv(spark, warehouse.raw_root, spec.name, spec.columns, multiline=spec.multiline)
+        raw = scan_raw_csv(spark, warehouse.raw_root, spec.name, spec.columns)
     cleaned = spec.clean(raw, dedupe=False if spec.keys else None)
     appending = replace is False or (replace is None and bool(spec.keys))
     path = write_curated(spark, spec, warehouse, cleaned, appending, tag)

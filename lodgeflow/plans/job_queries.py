@@ -52,7 +52,7 @@ def raw_export(
     spark: SparkSession, warehouse: Warehouse, spec: DatasetSpec, name: str | None = None, keep_nulls: bool = False
 ) -> DataFrame:
     return scan_raw_csv(
-        spark, warehouse.raw_root, name or spec.name, spec.columns, multiline=spec.multiline, keep_nulls=keep_nulls
+        spark, warehouse.raw_root, name or spec.name, spec.columns, keep_nulls=keep_nulls
     )
 
 

@@ -65,7 +65,6 @@ class DatasetSpec:
     columns: tuple[str, ...]
     keys: tuple[str, ...] = ()
     dedupe: bool = True
-    multiline: bool = True
     text_columns: tuple[str, ...] = ()
     money_columns: tuple[str, ...] = ()
     money_symbol: str = "$"
@@ -139,7 +138,6 @@ CALENDAR = DatasetSpec(
     name="calendar",
     columns=CALENDAR_COLUMNS,
     keys=("listing_id", "date"),
-    multiline=False,
     money_columns=CALENDAR_MONEY,
     defaults={"minimum_nights": "1"},
     key_column="key",

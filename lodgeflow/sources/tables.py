@@ -33,6 +33,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, also of one whose name hides it from Spark's readers."""
+    fs, hpath = _fs(spark, path)
+    source = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def complete_versions(spark: SparkSession, table_root: str, kinds: str = WHOLE) -> list[str]:
     """Complete folders of a table, oldest first: whole versions, or also merges (``WHOLE + MERGE``)."""
     fs, root = _fs(spark, table_root)

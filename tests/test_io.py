@@ -4,9 +4,9 @@ import pytest
 from conftest import rows
 
 from lodgeflow.operators.rows import blanks_to_empty
-from lodgeflow.plans.specs import REVIEWS
+from lodgeflow.plans.specs import CALENDAR, REVIEWS
 from lodgeflow.sources.catalog import register_table
-from lodgeflow.sources.csv import land_raw_csv, scan_raw_csv
+from lodgeflow.sources.csv import land_raw_csv, landing_record, scan_raw_csv
 from lodgeflow.sources.parquet import data_file_manifest, scan_curated_parquet
 from lodgeflow.sources.tables import current_version, write_version
 
@@ -102,8 +102,6 @@ def test_register_repoints_the_same_name(spark, scratch):
 
 
 def test_single_line_scan_splits_a_large_file(spark, small, scratch):
-    from lodgeflow.plans.specs import CALENDAR
-
     land_raw_csv(spark.read.parquet(f"{small}/calendar.parquet").coalesce(1), scratch, "calendar")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
@@ -119,9 +117,45 @@ def test_single_line_scan_splits_a_large_file(spark, small, scratch):
 def test_count_notices_swapped_columns_and_line_breaks(spark, scratch):
     _write(f"{scratch}/swapped/first.csv", "a,b\n" + "1,x\n" * 50)
     _write(f"{scratch}/swapped/second.csv", "b,a\ny,2\n")
-    swapped = scan_raw_csv(spark, scratch, "swapped", ["a", "b"], multiline=False)
     with pytest.raises(Exception, match="(?i)header"):
-        swapped.count()
+        scan_raw_csv(spark, scratch, "swapped", ["a", "b"], multiline=False).count()
     land_raw_csv(spark.createDataFrame([("1", "two\nlines")], ["a", "b"]), scratch, "broken")
     with pytest.raises(Exception, match="(?i)malformed"):
         scan_raw_csv(spark, scratch, "broken", ["a", "b"], multiline=False).count()
+
+
+def test_a_later_header_in_other_case_is_rejected(spark, scratch):
+    _write(f"{scratch}/t/first.csv", "id,name\n" + "1,x\n" * 50)
+    _write(f"{scratch}/t/second.csv", "ID,NAME\n2,y\n")
+    with pytest.raises(ValueError, match="ID"):
+        scan_raw_csv(spark, scratch, "t", ["id", "name"]).count()
+
+
+def test_line_breaks_in_any_dataset_come_back(spark, scratch):
+    """Landed files carry a note; files from elsewhere are looked at."""
+    night = ("1", "2026-09-14", "t", "$85.00", 'two\nlines, "quoted"', "1", "30")  # made up for the test
+    df = spark.createDataFrame([night], ", ".join(f"{c} string" for c in CALENDAR.columns))
+    folder = land_raw_csv(df, scratch, "calendar")
+    assert landing_record(spark, folder) == {"rows": 1, "line_breaks": True}
+    df.write.options(header=True, escape='"').csv(f"{scratch}/given")
+    for name in ("calendar", "given"):
+        assert rows(scan_raw_csv(spark, scratch, name, CALENDAR.columns)) == [night]
+
+
+def test_a_new_export_takes_the_place_of_the_last(spark, scratch):
+    export = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id string")
+    first = land_raw_csv(export("1", "2"), scratch, "t")
+    later = land_raw_csv(export("3"), scratch, "t", replace=True)
+    assert rows(scan_raw_csv(spark, scratch, "t", ["id"])) == [("3",)]
+    os.remove(f"{later}/_SUCCESS")  # as if it had been stopped
+    assert rows(scan_raw_csv(spark, scratch, "t", ["id"])) == [("1",), ("2",)]
+    assert landing_record(spark, first)["line_breaks"] is False
+    land_raw_csv(export().limit(0), scratch, "none")
+    assert scan_raw_csv(spark, scratch, "none", ["id"]).count() == 0
+
+
+def test_a_data_file_without_rows_counts_as_a_file(spark, scratch):
+    version = write_version(spark.range(10).repartition(2), f"{scratch}/t")
+    spark.range(0).coalesce(1).write.mode("append").parquet(version)
+    got = data_file_manifest(spark, {"t": f"{scratch}/t"}).first()
+    assert (got.file_count, got.row_count) == (3, 10)
