@@ -63,6 +63,8 @@ class JobResult:
     table: str
     path: str
     quarantine_path: str | None = None
+    # Keys of a batch that was merged into a stored table; None if the table was written anew.
+    merged_keys: int | None = None
 
 
 def read_table(spark: SparkSession, warehouse: Warehouse, table: str, partitions: Collection[str] | None = None) -> DataFrame | None:
@@ -74,8 +76,12 @@ def read_table(spark: SparkSession, warehouse: Warehouse, table: str, partitions
 
 def write_curated(
     spark: SparkSession, spec: DatasetSpec, warehouse: Warehouse, cleaned: DataFrame, merge: bool, tag: str | None = None
-) -> str:
-    """Write a cleaned batch as the table's new version, or merge it into the current one, and publish it."""
+) -> tuple[str, int | None]:
+    """Write a cleaned batch as the table's new version, or merge it into the current one, and publish it.
+
+    Returns the new folder and, after a merge by key, the number of the batch's keys.
+    """
+    keys = None
     root = warehouse.table_root(spec.table)
     live = live_partitions(spark, root) if merge else {}
     by, value = spec.partition or (None, None)
@@ -87,6 +93,7 @@ def write_curated(
         path = write_version(cleaned.withColumn("batch", F.lit(tag or uuid.uuid4().hex)), root, tag, "batch", MERGE)
     else:
         batch = prepare_batch(cleaned, spec.keys, spec.order_by)
+        keys = batch.key_count
         try:
             if by and UNDIVIDED not in live:
                 # One name for each month at most, whatever the size of the batch.
@@ -99,7 +106,7 @@ def write_curated(
         finally:
             batch.release()
     warehouse.publish(spark, spec.table, live_partitions(spark, root))
-    return path
+    return path, keys
 
 
 def quarantine_for(spec: DatasetSpec, raw: DataFrame, held: list | None = None) -> DataFrame:
@@ -131,7 +138,7 @@ def run_etl(
         raw = scan_raw_csv(spark, warehouse.raw_root, spec.name, spec.columns)
     cleaned = spec.clean(raw, dedupe=False if spec.keys else None)
     appending = replace is False or (replace is None and bool(spec.keys))
-    path = write_curated(spark, spec, warehouse, cleaned, appending, tag)
+    path, keys = write_curated(spark, spec, warehouse, cleaned, appending, tag)
     side = None
     if quarantine:
         held: list = []
@@ -141,7 +148,7 @@ def run_etl(
             for frame in held:
                 frame.unpersist()
         warehouse.publish(spark, spec.quarantine_table, side)
-    return JobResult(spec.name, f"{warehouse.database}.{spec.table}", path, side)
+    return JobResult(spec.name, f"{warehouse.database}.{spec.table}", path, side, keys)
 
 
 def upsert_batch(spark: SparkSession, spec: DatasetSpec, warehouse: Warehouse, batch_raw: DataFrame) -> JobResult:

@@ -38,11 +38,16 @@ from lodgeflow.sources.csv import land_raw_csv, scan_raw_csv
 from lodgeflow.sources.parquet import data_file_manifest, scan_curated_parquet
 
 
-def landed(spark: SparkSession, folder: str, label: str, tables: Sequence[str]) -> Warehouse:
-    """A fresh warehouse, with a catalog database of its own, whose raw zone holds the named tables as headered CSV."""
+def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """An empty warehouse with a catalog database of its own."""
     base = fresh_folder(spark, label)
     database = re.sub(r"\W", "_", base.rsplit("/", 1)[-1])
-    warehouse = Warehouse(raw_root=f"{base}/raw", curated_root=f"{base}/curated", database=database)
+    return Warehouse(raw_root=f"{base}/raw", curated_root=f"{base}/curated", database=database)
+
+
+def landed(spark: SparkSession, folder: str, label: str, tables: Sequence[str]) -> Warehouse:
+    """A fresh warehouse whose raw zone holds the named tables as headered CSV."""
+    warehouse = fresh_warehouse(spark, label)
     for name in tables:
         land_raw_csv(read_raw(spark, folder, name), warehouse.raw_root, name)
     return warehouse
@@ -115,7 +120,7 @@ def landed_reviews(spark: SparkSession, folder: str) -> DataFrame:
 LANDED_REVIEWS_SQL = f"SELECT {q.filled_select(REVIEWS.columns)} FROM reviews"
 
 
-def _cleaned(
+def run_on_landed(
     spark: SparkSession, folder: str, label: str, specs: Sequence[DatasetSpec], quarantine: bool = False
 ) -> Warehouse:
     """Land the tables and run each dataset's job; the side output only when asked for."""
@@ -127,13 +132,13 @@ def _cleaned(
 
 def curated_calendar_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The curated calendar read back from its table folder in one scan."""
-    warehouse = _cleaned(spark, folder, "scan_curated", [CALENDAR])
+    warehouse = run_on_landed(spark, folder, "scan_curated", [CALENDAR])
     return scan_curated_parquet(spark, warehouse.table_root(CALENDAR.table))
 
 
 def curated_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Data files and rows of the curated listings and calendar tables."""
-    warehouse = _cleaned(spark, folder, "manifest", [LISTINGS, CALENDAR])
+    warehouse = run_on_landed(spark, folder, "manifest", [LISTINGS, CALENDAR])
     return data_file_manifest(
         spark, {s.table: warehouse.table_root(s.table) for s in (LISTINGS, CALENDAR)}
     )
@@ -141,7 +146,7 @@ def curated_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def curated_calendar_payload(spark: SparkSession, folder: str) -> DataFrame:
     """The curated calendar without storage metadata and the appended key."""
-    warehouse = _cleaned(spark, folder, "payload", [CALENDAR])
+    warehouse = run_on_landed(spark, folder, "payload", [CALENDAR])
     return payload_columns(curated(spark, warehouse, CALENDAR))
 
 
@@ -150,19 +155,19 @@ def curated_calendar_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The listings job's curated table."""
-    warehouse = _cleaned(spark, folder, "clean_listings", [LISTINGS])
+    warehouse = run_on_landed(spark, folder, "clean_listings", [LISTINGS])
     return spark.table(f"{warehouse.database}.{LISTINGS.table}")
 
 
 def cleaned_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar job's curated table."""
-    warehouse = _cleaned(spark, folder, "clean_calendar", [CALENDAR])
+    warehouse = run_on_landed(spark, folder, "clean_calendar", [CALENDAR])
     return curated(spark, warehouse, CALENDAR)
 
 
 def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews job's curated table."""
-    warehouse = _cleaned(spark, folder, "clean_reviews", [REVIEWS])
+    warehouse = run_on_landed(spark, folder, "clean_reviews", [REVIEWS])
     return curated(spark, warehouse, REVIEWS)
 
 
@@ -179,7 +184,7 @@ def cleaned_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_after_update(spark: SparkSession, folder: str) -> DataFrame:
     """The curated calendar after merging the later calendar scrape."""
-    warehouse = _cleaned(spark, folder, "upsert_calendar", [CALENDAR])
+    warehouse = run_on_landed(spark, folder, "upsert_calendar", [CALENDAR])
     land_raw_csv(read_raw(spark, folder, "calendar_updates"), warehouse.raw_root, "calendar_updates")
     upsert_batch(spark, CALENDAR, warehouse, raw_export(spark, warehouse, CALENDAR, "calendar_updates"))
     return curated(spark, warehouse, CALENDAR)
@@ -187,7 +192,7 @@ def calendar_after_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def listings_after_update(spark: SparkSession, folder: str) -> DataFrame:
     """The curated listings after merging the later listings scrape."""
-    warehouse = _cleaned(spark, folder, "upsert_listings", [LISTINGS])
+    warehouse = run_on_landed(spark, folder, "upsert_listings", [LISTINGS])
     land_raw_csv(read_raw(spark, folder, "listings_updates"), warehouse.raw_root, "listings_updates")
     upsert_batch(spark, LISTINGS, warehouse, raw_export(spark, warehouse, LISTINGS, "listings_updates"))
     return curated(spark, warehouse, LISTINGS)
@@ -195,7 +200,7 @@ def listings_after_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def published_listings(spark: SparkSession, folder: str) -> DataFrame:
     """What SQL readers of the catalog table see after the listings update is published."""
-    warehouse = _cleaned(spark, folder, "register", [LISTINGS])
+    warehouse = run_on_landed(spark, folder, "register", [LISTINGS])
     name = f"{warehouse.database}.{LISTINGS.table}"
     spark.table(name).count()
     land_raw_csv(read_raw(spark, folder, "listings_updates"), warehouse.raw_root, "listings_updates")
@@ -205,7 +210,7 @@ def published_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_update_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Keys inserted, replaced and kept by merging the later calendar scrape."""
-    warehouse = _cleaned(spark, folder, "upsert_metrics", [CALENDAR])
+    warehouse = run_on_landed(spark, folder, "upsert_metrics", [CALENDAR])
     land_raw_csv(read_raw(spark, folder, "calendar_updates"), warehouse.raw_root, "calendar_updates")
     batch = CALENDAR.clean(raw_export(spark, warehouse, CALENDAR, "calendar_updates"), dedupe=False)
     return upsert_metrics(curated(spark, warehouse, CALENDAR), batch, CALENDAR.keys)
@@ -213,7 +218,7 @@ def calendar_update_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def listings_update_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Keys inserted, replaced and kept by merging the later listings scrape."""
-    warehouse = _cleaned(spark, folder, "upsert_listings_metrics", [LISTINGS])
+    warehouse = run_on_landed(spark, folder, "upsert_listings_metrics", [LISTINGS])
     land_raw_csv(read_raw(spark, folder, "listings_updates"), warehouse.raw_root, "listings_updates")
     batch = LISTINGS.clean(raw_export(spark, warehouse, LISTINGS, "listings_updates"), dedupe=False)
     return upsert_metrics(curated(spark, warehouse, LISTINGS), batch, LISTINGS.keys)
@@ -232,13 +237,13 @@ def merged_raw_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar job's side table of dropped or damaged raw rows."""
-    warehouse = _cleaned(spark, folder, "quarantine_calendar", [CALENDAR], quarantine=True)
+    warehouse = run_on_landed(spark, folder, "quarantine_calendar", [CALENDAR], quarantine=True)
     return read_table(spark, warehouse, CALENDAR.quarantine_table)
 
 
 def quarantined_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The listings job's side table of dropped raw rows."""
-    warehouse = _cleaned(spark, folder, "quarantine_listings", [LISTINGS], quarantine=True)
+    warehouse = run_on_landed(spark, folder, "quarantine_listings", [LISTINGS], quarantine=True)
     return read_table(spark, warehouse, LISTINGS.quarantine_table)
 
 
@@ -248,7 +253,7 @@ def quarantined_listings(spark: SparkSession, folder: str) -> DataFrame:
 def _audited(
     spark: SparkSession, folder: str, label: str, specs: Sequence[DatasetSpec] = (LISTINGS, CALENDAR)
 ) -> tuple[Warehouse, list]:
-    warehouse = _cleaned(spark, folder, label, specs)
+    warehouse = run_on_landed(spark, folder, label, specs)
     pairs = [
         (s, raw_export(spark, warehouse, s), curated(spark, warehouse, s), raw_export(spark, warehouse, s, keep_nulls=True))
         for s in specs
@@ -315,11 +320,15 @@ def row_count_report(spark: SparkSession, folder: str) -> DataFrame:
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """Column names and types of raw and curated compared by position against the expected type changes.
 
-    The curated side is the plan of the cleaning job, so no row is read.
+    The jobs run on exports without rows, and the schemas of the tables they
+    write are read back.
     """
-    raws = [(s, read_raw(spark, folder, s.name).select(*s.columns)) for s in (LISTINGS, CALENDAR)]
-    return checks.union_reports([
-        checks.check_schema(spark, s.name, raw, s.clean(raw, dedupe=False), s.expected_type_changes) for s, raw in raws])
+    warehouse, parts = fresh_warehouse(spark, "check_schema"), []
+    for spec in (LISTINGS, CALENDAR):
+        raw = read_raw(spark, folder, spec.name).select(*spec.columns)
+        run_etl(spark, spec, warehouse, raw=raw.limit(0), quarantine=False)
+        parts.append(checks.check_schema(spark, spec.name, raw, curated(spark, warehouse, spec), spec.expected_type_changes))
+    return checks.union_reports(parts)
 
 
 def value_roundtrip_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,16 +350,19 @@ _CAL_CLEAN = (
 )
 
 
-def cleaned_listings_sql(source: str = "listings") -> str:
+def cleaned_listings_sql(source: str = "listings", reduce: bool = True) -> str:
     filled = f"SELECT {q.filled_select(LISTINGS_COLUMNS)} FROM {source}"
     cleaned = f"(SELECT {_LST_CLEAN} FROM ({filled}) WHERE id <> '')"
-    return q.first_per_key(cleaned, ["id"], LISTINGS_COLUMNS[1:])
+    return q.first_per_key(cleaned, ["id"], LISTINGS_COLUMNS[1:]) if reduce else cleaned
 
 
-def cleaned_calendar_sql(source: str = "calendar") -> str:
+def cleaned_calendar_versions_sql(source: str = "calendar") -> str:
     filled = f"SELECT {q.filled_select(CALENDAR_COLUMNS)} FROM {source}"
-    cleaned = f"(SELECT {_CAL_CLEAN} FROM ({filled}) WHERE listing_id <> '')"
-    return q.first_per_key(cleaned, ["listing_id", "date"], ["available", "price", "adjusted_price",
+    return f"(SELECT {_CAL_CLEAN} FROM ({filled}) WHERE listing_id <> '')"
+
+
+def cleaned_calendar_sql(source: str = "calendar") -> str:
+    return q.first_per_key(cleaned_calendar_versions_sql(source), ["listing_id", "date"], ["available", "price", "adjusted_price",
                                                               "minimum_nights", "maximum_nights", "key"])
 
 

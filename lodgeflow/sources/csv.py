@@ -83,7 +83,7 @@ def spans_lines(spark: SparkSession, path: str) -> bool:
 
 
 def landing_record(spark: SparkSession, folder: str) -> dict | None:
-    """What landing noted about a raw-zone folder: ``rows`` and ``line_breaks``; None for files that came another way."""
+    """What landing noted about a raw-zone folder: ``columns``, ``rows`` and ``line_breaks``; None for files that came another way."""
     path = f"{folder}/{RECORD}"
     return json.loads(read_text(spark, path)) if path_exists(spark, path) else None
 
@@ -111,9 +111,12 @@ def scan_raw_csv(
     a count.
     """
     path = raw_folder(spark, root, name)
-    _check_headers(spark, path, columns)
+    landed = landing_record(spark, path)
+    if not landed:
+        _check_headers(spark, path, columns)
+    elif landed["columns"] != list(columns):
+        raise ValueError(f"the CSV header in {path} is {landed['columns']}, expected {list(columns)}")
     if multiline is None:
-        landed = landing_record(spark, path)
         multiline = landed["line_breaks"] if landed else spans_lines(spark, path)
     df = (
         spark.read.options(**QUOTING)
@@ -142,8 +145,9 @@ def land_raw_csv(df: DataFrame, root: str, name: str, replace: bool = False) ->
     if not replace and path_exists(spark, path):
         raise FileExistsError(f"{name} has already landed in {path}")
     folder, seen = new_version_path(path), Observation()
-    breaks = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"`{c}`").cast("string").rlike("[\r\n]"), F.lit(False)) for c in df.columns])
+    held = [F.coalesce(F.contains(F.col(f"`{c}`").cast("string"), F.lit(end)), F.lit(False)) for c in df.columns for end in "\n\r"]
+    breaks = reduce(lambda a, b: a | b, held)
     counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), F.coalesce(F.max(breaks), F.lit(False)).alias("line_breaks"))
     counted.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(folder)
-    write_text(spark, f"{folder}/{RECORD}", json.dumps(seen.get))
+    write_text(spark, f"{folder}/{RECORD}", json.dumps({"columns": df.columns, **seen.get}))
     return folder

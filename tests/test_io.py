@@ -136,7 +136,7 @@ def test_line_breaks_in_any_dataset_come_back(spark, scratch):
     night = ("1", "2026-09-14", "t", "$85.00", 'two\nlines, "quoted"', "1", "30")  # made up for the test
     df = spark.createDataFrame([night], ", ".join(f"{c} string" for c in CALENDAR.columns))
     folder = land_raw_csv(df, scratch, "calendar")
-    assert landing_record(spark, folder) == {"rows": 1, "line_breaks": True}
+    assert landing_record(spark, folder) == {"columns": df.columns, "rows": 1, "line_breaks": True}
     df.write.options(header=True, escape='"').csv(f"{scratch}/given")
     for name in ("calendar", "given"):
         assert rows(scan_raw_csv(spark, scratch, name, CALENDAR.columns)) == [night]
