@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.columns import Shielded
 from lodgeflow.llm.components import components
 from lodgeflow.llm.shingles import fingerprint, region_keys, shingle_sets
 from lodgeflow.llm.storage import stored
@@ -181,7 +182,8 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("_first"), F.col("text_key").alias("_text")))
     chosen = near_duplicates(docs).filter("n_shingles > 0").groupBy("root").agg(first.alias("one")).select("one._first", "one._text")
-    keyed = docs.withColumn("_key", F.md5(F.coalesce("text", F.lit("")))).withColumn("_id", F.col("doc_id"))
+    own = Shielded(docs)
+    keyed = own.table.withColumn("_key", F.md5(F.coalesce("text", F.lit("")))).withColumn("_id", F.col("doc_id"))
     wordy = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     kept = keyed.filter(wordy).join(chosen, F.col("_id").eqNullSafe(F.col("_first")) & (F.col("_key") == F.col("_text")), "left_semi")
-    return kept.dropDuplicates(["_id", "_key"]).select(docs.columns).union(docs.filter(~wordy))
+    return own.restored(kept.dropDuplicates(["_id", "_key"])).union(docs.filter(~wordy))

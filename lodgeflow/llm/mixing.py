@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.columns import Shielded
 from lodgeflow.llm.storage import stored
 from lodgeflow.llm.textbytes import pieces
 from lodgeflow.llm.textmodel import LinearModel, fit_linear, text_features
@@ -56,7 +57,7 @@ def with_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Data
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(found), pa.list_(pa.float64()))], names=[*batch.schema.names, "domain_p"])
 
     scored = docs.mapInArrow(score, docs.select("*", F.lit(None).cast("array<double>").alias("domain_p")).schema)
-    return scored.withColumn("tokens", F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")).cast("long"))
+    return scored.withColumn("tokens", F.coalesce(F.size(F.filter(F.split("text", r"\s+"), lambda word: word != "")), F.lit(0)).cast("long"))
 
 
 def rates(probabilities: np.ndarray, pulls: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +118,10 @@ def mixed(docs: DataFrame, labels: DataFrame, targets: dict[str, float], least:
     """The columns of ``docs``, its rows repeated (or left out, for ``least`` below 1) to meet the target shares.
 
     ``labels`` has a 0/1 column for each domain that ``targets`` names. NULL
-    and empty texts have no tokens; they follow their domains' rates.
+    and empty texts have no tokens; they follow their domains' rates. All columns
+    keep their values, whatever they are called. An empty table gives no rows.
     """
-    scored = stored(with_domains(docs, labels, list(targets)), "domains")
+    own = Shielded(docs)
+    scored = stored(with_domains(own.table, labels, list(targets)), "domains")
     rated = with_rates(scored, fit_rates(scored, list(targets.values()), least), least)
-    return rated.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return own.restored(rated.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))

@@ -13,6 +13,8 @@ import heapq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.columns import Shielded
+
 #: The most units that the scheduler places.
 BUNDLES = 65_536
 #: Parts of a shard that are numbered side by side.
@@ -40,7 +42,8 @@ def with_shards(docs: DataFrame, shards: int, text_column: str = "text") -> Data
     totals = docs.select(bundle.alias("bundle"), F.octet_length(text).alias("size")).groupBy("bundle").agg(F.sum(F.col("size") + F.lit(1).cast("long")).alias("size"))
     sizes = {r.bundle: r.size for r in totals.collect()}
     plan = docs.sparkSession.createDataFrame(sorted(longest_first(sizes, shards).items()), "_bundle int, shard int")
-    return docs.drop("shard").withColumn("_bundle", bundle).join(F.broadcast(plan), "_bundle").drop("_bundle")
+    own = Shielded(docs, (text_column,))
+    return own.restored(own.table.withColumn("_bundle", bundle).join(F.broadcast(plan), "_bundle"), ("shard",))
 
 
 def balanced_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.columns import Shielded
 from lodgeflow.llm.storage import stored
 
 TITLES_FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Señorita", "Sra", "Srta", "Signora", "Госпожа", "Κυρία")
@@ -128,7 +129,8 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     name is replaced). Texts without any, empty and NULL texts stay as they
     are. The same key gives the same surrogates as long as no clash differs.
     """
-    docs = docs.drop("n_replaced").withColumn("_found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    own = Shielded(docs.drop("n_replaced"))
+    docs = own.table.withColumn("_found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
     holding = docs.filter(F.size("_found") > 0).withColumn("_key", F.md5("text"))
     per_text = stored(holding.groupBy("_key").agg(F.first("_found").alias("found")), "found")
     each = per_text.select("_key", F.explode(F.array_distinct("found")).alias("value"))
@@ -138,5 +140,4 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     filled = F.zip_with("_between", "_found", lambda text, value: F.concat(text, F.coalesce(F.element_at("_map", value), F.lit(""))))
     replaced = holding.join(maps, "_key").withColumn("_between", between).withColumn("text", F.array_join(filled, "")).withColumn("n_replaced", F.size("_found"))
     untouched = docs.filter(F.coalesce(F.size("_found"), F.lit(0)) <= 0).withColumn("n_replaced", F.lit(0))
-    columns = [c for c in docs.columns if c != "_found"] + ["n_replaced"]
-    return untouched.select(columns).unionByName(replaced.select(columns))
+    return own.restored(untouched, ("n_replaced",)).unionByName(own.restored(replaced, ("n_replaced",)))

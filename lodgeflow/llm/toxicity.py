@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.columns import Shielded
 from lodgeflow.llm.textbytes import pieces
 from lodgeflow.llm.textmodel import LinearModel, fit_linear, text_features
 from lodgeflow.llm.training import fitted
@@ -72,3 +73,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: list[str]) -
 
     scored = ", ".join(f"`{c}`: double" for c in categories)
     return docs.mapInArrow(score, docs.select("*", F.lit(None).cast(f"struct<{scored}>").alias("toxicity")).schema)
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, categories: list[str], reject: str, most: float = 0.5) -> DataFrame:
+    """The rows and columns of ``docs`` whose probability of the category ``reject`` is at most ``most``."""
+    own = Shielded(docs)
+    return own.restored(toxicity_scores(own.table, labels, categories).filter(F.col("toxicity")[reject] <= most))
