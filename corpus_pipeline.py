@@ -17,7 +17,7 @@ from lodgeflow.llm.mixing import mixed
 from lodgeflow.llm.queries import quality_domains
 from lodgeflow.llm.sharding import with_shards
 from lodgeflow.llm.storage import stored
-from lodgeflow.llm.toxicity import toxicity_scores
+from lodgeflow.llm.toxicity import without_toxic
 
 SHARDS = 16
 #: Shares of the tokens after mixing.
@@ -26,8 +26,7 @@ TARGETS = {"good": 0.9, "poor": 0.1}
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely toxic than not go."""
-    scored = toxicity_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"), ["quality", "toxic"])
-    return scored.filter("toxicity.toxic <= 0.5").select(docs.columns)
+    return without_toxic(docs, spark.read.parquet(f"{folder}/labels.parquet"), ["quality", "toxic"], "toxic")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
