@@ -1,6 +1,6 @@
 """Command line for the batch jobs.
 
-    python -m lodgeflow land  --source DIR --raw-root RAW [--format csv] [--datasets listings calendar reviews]
+    python -m lodgeflow land  --source DIR --raw-root RAW [--format csv] [--replace] [--datasets ...]
     python -m lodgeflow clean --raw-root RAW --curated-root CUR [--database curated] [--datasets ...]
     python -m lodgeflow audit --raw-root RAW --curated-root CUR --report REPORT_DIR
 
@@ -8,9 +8,9 @@ On a cluster, ship the package with ``--py-files`` and run
 ``spark-submit lodgeflow/__main__.py clean ...``.
 
 ``land`` copies ``<source>/<name>.parquet`` tables, or headered CSV exports
-``<source>/<name>.csv`` (a file or a folder), into the CSV raw zone. Land a
-later export below a raw root of its own and run ``clean`` from there with the
-same curated root: listings and calendar are merged into their tables.
+``<source>/<name>.csv`` (a file or a folder), into the CSV raw zone. A later
+export lands in place of the last one with ``--replace``; ``clean`` then merges
+listings and calendar into their tables.
 ``clean`` runs the dataset jobs in order (stopping at the first failure),
 and ``audit`` writes the audit report and the verdicts as Parquet under
 ``REPORT_DIR`` and prints the verdicts. Session settings (including
@@ -37,6 +37,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     land.add_argument("--source", required=True)
     land.add_argument("--raw-root", required=True)
     land.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    land.add_argument("--replace", action="store_true", help="take the place of an earlier export")
     land.add_argument("--datasets", nargs="+", default=["listings", "calendar", "reviews"])
     for name in ("clean", "audit"):
         cmd = sub.add_parser(name)
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                 export = scan_raw_csv(spark, args.source, f"{name}.csv", spec.columns, keep_nulls=True)
             else:
                 export = spark.read.parquet(f"{args.source.rstrip('/')}/{name}.parquet")
-            land_raw_csv(export, args.raw_root, name)
+            land_raw_csv(export, args.raw_root, name, args.replace)
         return 0
     warehouse = Warehouse(args.raw_root, args.curated_root, args.database)
     specs = [SPECS[name] for name in args.datasets]

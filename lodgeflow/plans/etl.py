@@ -74,6 +74,11 @@ def read_table(spark: SparkSession, warehouse: Warehouse, table: str, partitions
     return spark.read.parquet(*folders) if folders else None
 
 
+def one_row_per_key(spec: DatasetSpec, cleaned: DataFrame) -> DataFrame:
+    """The rows of a table's first version: one for each key, or all of a dataset without keys."""
+    return precombine_by_key(reject_null_keys(cleaned, spec.keys), spec.keys, spec.order_by) if spec.keys else cleaned
+
+
 def write_curated(
     spark: SparkSession, spec: DatasetSpec, warehouse: Warehouse, cleaned: DataFrame, merge: bool, tag: str | None = None
 ) -> tuple[str, int | None]:
@@ -87,8 +92,7 @@ def write_curated(
     by, value = spec.partition or (None, None)
     divided = lambda df: df.withColumn(by, value()) if by else df
     if not live:
-        whole = precombine_by_key(reject_null_keys(cleaned, spec.keys), spec.keys, spec.order_by) if spec.keys else cleaned
-        path = write_version(divided(whole), root, tag, by)
+        path = write_version(divided(one_row_per_key(spec, cleaned)), root, tag, by)
     elif not spec.keys:
         path = write_version(cleaned.withColumn("batch", F.lit(tag or uuid.uuid4().hex)), root, tag, "batch", MERGE)
     else:

@@ -21,8 +21,8 @@ def test_csv_exports_land_and_later_ones_are_merged(spark, scratch):
     }
     for name, lines in exports.items():
         spark.createDataFrame(lines, columns).write.option("header", True).csv(f"{scratch}/{name}/calendar.csv")
-        raw = f"{scratch}/raw-{name}"
-        assert main(["land", "--source", f"{scratch}/{name}", "--raw-root", raw, "--format", "csv", "--datasets", "calendar"], spark) == 0
+        raw = f"{scratch}/raw"
+        assert main(["land", *(["--replace"] if name == "later" else []), "--source", f"{scratch}/{name}", "--raw-root", raw, "--format", "csv", "--datasets", "calendar"], spark) == 0
         assert main(["clean", "--raw-root", raw, "--curated-root", f"{scratch}/cur", "--database", "lf_later", "--datasets", "calendar"], spark) == 0
     got = spark.table("lf_later.calendar_transfo").select("listing_id", "available", "price")
     assert sorted(map(tuple, got.collect())) == [("1", "f", 90), ("2", "f", 80), ("3", "t", 70)]

@@ -39,11 +39,11 @@ def test_audit_report_has_no_python(spark, small):
 
 
 def test_keyed_job_shuffles_once_on_the_key(spark, small):
-    from lodgeflow.plans.etl import merge_batch
+    from lodgeflow.plans.etl import one_row_per_key
     from lodgeflow.plans.specs import CALENDAR
 
     raw = spark.read.parquet(f"{small}/calendar.parquet")
-    merged, _ = merge_batch(spark, CALENDAR, None, CALENDAR.clean(raw, dedupe=False))
+    merged = one_row_per_key(CALENDAR, CALENDAR.clean(raw, dedupe=False))
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "hashpartitioning(listing_id" in plan
