@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.llm.columns import Shielded
 from lodgeflow.llm.components import components
-from lodgeflow.llm.shingles import fingerprint, region_keys, shingle_sets
+from lodgeflow.llm.shingles import fingerprint, parity_sketch, region_keys, shingle_sets, sketch_difference
 from lodgeflow.llm.storage import stored
 from lodgeflow.llm.textbytes import pieces
 
@@ -34,26 +34,26 @@ DISTANCE = 0.2
 FILTER_BITS = 1 << 25
 #: Up to this number, the documents to be compared are named to every task (4 MB); more are joined.
 BROADCAST_NODES = 500_000
-#: Shingle hashes below this, a quarter of all, are a set's head, by which most unlike pairs are told apart.
-HEAD = np.uint64(1 << 62)
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
-        keys, nodes, seen = [], [], set()
+        found, nodes, seen = [], [], set()
         for shingles in shingle_sets(batch.column("text")):
             node = fingerprint(shingles)
             if len(shingles) and node not in seen:
                 seen.add(node)
-                keys.append(region_keys(shingles).view(np.int64))
-                nodes.append(np.full(len(keys[-1]), node))
-        if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], names=["key", "node"])
+                found.append(region_keys(shingles))
+                nodes.append(np.full(len(found[-1][0]), node))
+        if found:
+            keys, cuts, spare = (np.concatenate(column) for column in zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(np.concatenate(nodes)), pa.array(cuts), pa.array(spare)], names=["key", "node", "cut", "spare"])
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
-        sizes, nodes, heads, tails, seen = [], [], [], [], set()
+        sizes, nodes, sketches, sets, seen = [], [], [], [], set()
         for shingles in shingle_sets(batch.column("text")):
             node = fingerprint(shingles)
             bit = node % FILTER_BITS
@@ -61,12 +61,11 @@ def _profiles(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator
             seen.add(node)
             sizes.append(len(shingles))
             nodes.append(node)
-            cut = np.searchsorted(shingles, HEAD)
-            heads.append(shingles[:cut].tobytes() if take else None)
-            tails.append(shingles[cut:].tobytes() if take else None)
+            sketches.append(parity_sketch(shingles) if take else None)
+            sets.append(shingles.tobytes() if take else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(heads, pa.binary()), pa.array(tails, pa.binary())],
-            names=["doc_id", "text_key", "n_shingles", "node", "head", "tail"])
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()), pa.array(sets, pa.binary())],
+            names=["doc_id", "text_key", "n_shingles", "node", "sketch", "shingles"])
 
 
 def _filter_of(nodes: DataFrame) -> np.ndarray:
@@ -96,21 +95,24 @@ def _side_by_side(pairs: DataFrame, profiles: DataFrame, part: str) -> DataFrame
     return pairs.join(of("a"), "a").join(of("b"), "b")
 
 
+def _bits_apart(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([sketch_difference(x, y) for x, y in zip(a, b)], dtype="int64")
+
+
 def _measured(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with bounds ``low`` and ``high`` of their distance, equal where it can be a link.
 
-    The heads of two sets and their sizes tell how many shingles differ at
-    least. Where that is too many already, the rest of the sets stays.
+    The sizes and the parity sketches of two sets tell how many shingles
+    differ at least. Only where that is few enough, the sets themselves are compared.
     """
-    differing = F.pandas_udf(_differing, "long")
     distance = 2 * F.col("differ") / (F.col("together") + F.col("differ"))
-    heads = _side_by_side(stored(pairs, "pairs"), profiles, "head")
-    rest = F.abs((F.col("a_n") - F.octet_length("a_set") / 8) - (F.col("b_n") - F.octet_length("b_set") / 8)).cast("long")
-    heads = heads.select("a", "b", (F.col("a_n") + F.col("b_n")).alias("together"), differing("a_set", "b_set").alias("in_head"), rest.alias("rest"))
-    heads = stored(heads.withColumn("differ", F.col("in_head") + F.col("rest")).withColumn("low", distance), "bounds")
-    close = _side_by_side(heads.filter(F.col("low") <= DISTANCE).select("a", "b", "together", "in_head"), profiles, "tail")
-    close = close.select("a", "b", "together", (F.col("in_head") + differing("a_set", "b_set")).alias("differ"))
-    return heads.filter(F.col("low") > DISTANCE).select("a", "b", "low", F.lit(1.0).alias("high")).union(
+    together = (F.col("a_n") + F.col("b_n")).alias("together")
+    least = F.greatest(F.pandas_udf(_bits_apart, "long")("a_set", "b_set"), F.abs(F.col("a_n") - F.col("b_n")))
+    rough = _side_by_side(stored(pairs, "pairs"), profiles, "sketch").select("a", "b", together, least.alias("differ"))
+    rough = stored(rough.select("a", "b", distance.alias("low")), "bounds")
+    close = _side_by_side(rough.filter(F.col("low") <= DISTANCE).select("a", "b"), profiles, "shingles")
+    close = close.select("a", "b", together, F.pandas_udf(_differing, "long")("a_set", "b_set").alias("differ"))
+    return rough.filter(F.col("low") > DISTANCE).select("a", "b", "low", F.lit(1.0).alias("high")).union(
         close.select("a", "b", distance.alias("low"), distance.alias("high")))
 
 
@@ -127,15 +129,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
     everyone = Window.partitionBy("key")
     shared = (
-        texts.select("text").mapInArrow(_keys, "key long, node long")
+        texts.select("text").mapInArrow(_keys, "key long, node long, cut int, spare int")
         .withColumn("low", F.min("node").over(everyone)).withColumn("high", F.max("node").over(everyone)).withColumn("size", F.count("*").over(everyone))
-        .filter("low < high").select("key", "node", "size").distinct()
+        .filter("low < high").select("key", "node", "cut", "spare", "size").distinct()
     )
+    commonest = Window.partitionBy("node", "cut").orderBy(F.desc("size"), "key")
+    shared = shared.withColumn("rank", F.row_number().over(commonest)).filter("rank > spare").select("key", "node", "size")
     shared = stored(shared, "regions")
     central = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     order = Window.partitionBy("key").orderBy(F.desc("weight"), "node")
     regions = stored(shared.select("key", "node").join(central, "node").select("key", "node", F.row_number().over(order).alias("place")), "regions")
-    profiles = stored(texts.mapInArrow(partial(_profiles, wanted=_filter_of(central)), "doc_id long, text_key string, n_shingles long, node long, head binary, tail binary"), "profiles")
+    profiles = stored(texts.mapInArrow(partial(_profiles, wanted=_filter_of(central)), "doc_id long, text_key string, n_shingles long, node long, sketch binary, shingles binary"), "profiles")
 
     pivots = regions.filter("place = 1").select("key", F.col("node").alias("b"))
     votes = regions.filter("place > 1").select("key", F.col("node").alias("a")).join(pivots, "key").groupBy("a", "b").agg(F.count("*").alias("n"))
@@ -167,7 +171,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         regions = regions_left.select("key", "node", "place")
         first, last = last, last * 4
 
-    known = profiles.drop("head", "tail").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    known = profiles.drop("sketch", "shingles").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = known.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return known.join(smallest, "root", "left").select(
         "doc_id", "text_key", "n_shingles", "node", "root", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -65,7 +65,7 @@ def _class_end(number: int) -> int:
     return end
 
 
-def region_keys(shingles: np.ndarray) -> np.ndarray:
+def region_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of which any two sets with a Jaccard similarity of 0.8 or more share at least one.
 
     Two such sets of together s shingles differ in at most s/9 of them. The
@@ -73,11 +73,16 @@ def region_keys(shingles: np.ndarray) -> np.ndarray:
     both; its content is the key. As the equal slice could be an empty one,
     a set whose own filled slices are too few adds further cuts until they
     suffice. Sets of neighbouring sizes meet in the cut of the larger one.
+
+    Also returned are the number of each key's cut and how many of that cut's
+    keys the set can do without. Two sets still share a key when each leaves
+    out that many of its keys from the top of one common order, as the last of
+    the keys they share stays in both.
     """
     n = len(shingles)
     if not n:
-        return np.zeros(0, np.uint64)
-    out = []
+        return np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+    keys, cuts, spare = [], [], []
     for number in range(_class_of(n), _class_of(n * 5 // 4) + 1):
         end = _class_end(number)
         slices = 2 * end // 9 + 1 + end // 100 + (end > 4)
@@ -88,8 +93,30 @@ def region_keys(shingles: np.ndarray) -> np.ndarray:
             place = ((values >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
             heads = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
             content = np.add.reduceat(mix(values), heads)
-            out.append(mix(content + place[heads] * _PLACES[0] + _PLACES[1:2] * np.uint64(number * 64 + cut)))
+            keys.append(mix(content + place[heads] * _PLACES[0] + _PLACES[1:2] * np.uint64(number * 64 + cut)))
+            cuts.append(np.full(len(heads), number * 64 + cut, np.int32))
+            spare.append(np.full(len(heads), max(len(heads) - differ - 1, 0), np.int32))
             if len(heads) > differ:
                 break
             cut += 1
-    return np.concatenate(out)
+    return np.concatenate(keys), np.concatenate(cuts), np.concatenate(spare)
+
+
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit for about each shingle: whether an odd number of shingles falls on it.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    bits = 1 << max(len(shingles) - 1, 7).bit_length()
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def sketch_difference(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ; the longer one is folded to the length of the other."""
+    size = min(len(a), len(b))
+    both = 0
+    for sketch in (a, b):
+        for start in range(0, len(sketch), size):
+            both ^= int.from_bytes(sketch[start : start + size], "little")
+    return both.bit_count()
