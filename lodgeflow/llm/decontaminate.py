@@ -5,7 +5,8 @@ numbers, names and units. Windows of template tokens are looked up by hash at
 every position. Where enough of a question lines up with a document, the values
 in the placeholders are compared: a question asked again with new values
 replaces each value the same way wherever it stands. Questions that are too
-short for a window, or have too few words, must stand in the document as they are.
+short for a window, or have too few words, must stand in the document as a
+whole, where only their numbers may be new.
 """
 
 from __future__ import annotations
@@ -104,8 +105,12 @@ def _asked_again(docs: DataFrame, items: DataFrame, sought: DataFrame) -> DataFr
     )
     shifts = hits.groupBy("text_key", "item_id").agg(F.collect_set("shift").alias("shifts"))
     texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text").join(shifts, "text_key").join(items, "item_id")
-    lined_up = texts.withColumn("doc_raw", raw_tokens(F.col("text"))).withColumn("doc", template(F.col("doc_raw"))).select(
-        "doc_id", "text_key", "item_id", "item", "item_raw", "doc", "doc_raw", F.explode("shifts").alias("shift"))
+    texts = texts.withColumn("doc_raw", raw_tokens(F.col("text"))).withColumn("doc", template(F.col("doc_raw")))
+    part = lambda tokens, shift: F.slice(tokens, F.greatest(shift, F.lit(0)) + 1, F.size("item"))
+    beside = F.transform("shifts", lambda s: F.struct(F.least(s, F.lit(0)).alias("shift"), part("doc", s).alias("doc"), part("doc_raw", s).alias("doc_raw")))
+    # only the stretch beside the item goes on, not the whole text once for every shift
+    lined_up = texts.select("doc_id", "text_key", "item_id", "item", "item_raw", F.explode(F.when(F.size("doc") > 0, beside)).alias("beside")).select(
+        "doc_id", "text_key", "item_id", "item", "item_raw", "beside.*")
     size = F.size("item")
     covered = lambda keep: F.flatten(F.transform(F.filter("runs", keep), lambda r: r.at))
     parts = _with_runs(lined_up).select(
@@ -120,17 +125,29 @@ def _asked_again(docs: DataFrame, items: DataFrame, sought: DataFrame) -> DataFr
     return found.filter(enough("n")).select("doc_id", "text_key", "item_id", (F.col("n") / F.col("size")).alias("share"), enough("n_same").alias("same_values"))
 
 
-def _word_for_word(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Leaks of ``items`` (item_id, exact) that stand in a document as they are."""
-    items = items.withColumn("length", F.least(F.size("exact"), F.lit(WINDOW)))
+def _whole(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Leaks of ``items`` (item_id, exact) that stand in a document as a whole, word for word.
+
+    Numbers may differ where the item has ``LEAST_WORDS`` words besides them;
+    a number that occurs twice must have the same new value in both places.
+    """
+    is_number = lambda t: t.rlike(r"^\p{N}")
+    form = lambda tokens: F.transform(tokens, lambda t: F.when(is_number(t), "#n").otherwise(t))
+    items = items.withColumn("length", F.least(F.size("exact"), F.lit(WINDOW))).withColumn("form", form(F.col("exact")))
+    longest = F.lit(items.agg(F.max(F.size("exact"))).first()[0] or 0)
     lengths = sorted(r.length for r in items.select("length").distinct().collect())
-    sought = _sent(items.select("item_id", "exact", F.xxhash64(F.slice("exact", F.lit(1), F.col("length"))).alias("hash")))
-    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), exact_tokens(F.col("text")).alias("doc"))
-    starts = F.concat(*[windows(F.col("doc"), n) for n in lengths]) if lengths else F.array().cast("array<struct<at:int,hash:bigint>>")
+    wordy = F.size(F.filter("exact", lambda t: t.rlike(r"^\p{L}"))) >= LEAST_WORDS
+    sought = _sent(items.select("item_id", "exact", "form", wordy.alias("wordy"), F.xxhash64(F.slice("form", F.lit(1), F.col("length"))).alias("hash")))
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), exact_tokens(F.col("text")).alias("doc")).withColumn("doc_form", form(F.col("doc")))
+    starts = F.concat(*[windows(F.col("doc_form"), n) for n in lengths]) if lengths else F.array().cast("array<struct<at:int,hash:bigint>>")
+    values = F.array_distinct(F.filter(F.arrays_zip("exact", "there"), lambda v: is_number(v["exact"])))
+    steady = F.size(F.array_distinct(F.transform(values, lambda v: v["exact"]))) == F.size(values)
     return (
-        texts.select("doc_id", "text_key", "doc", F.explode(starts).alias("w")).withColumn("hash", F.col("w.hash")).join(sought, "hash")
-        .filter(F.slice("doc", F.col("w.at") + 1, F.size("exact")) == F.col("exact"))
-        .select("doc_id", "text_key", "item_id", F.lit(1.0).alias("share"), F.lit(True).alias("same_values")).distinct()
+        texts.select("doc_id", "text_key", F.explode(F.transform(starts, lambda w: F.struct(w["hash"].alias("hash"), F.slice("doc", w["at"] + 1, longest).alias("there")))).alias("w"))
+        .select("doc_id", "text_key", "w.*").join(sought, "hash")
+        .withColumn("there", F.slice("there", F.lit(1), F.size("exact"))).withColumn("same", F.col("there") == F.col("exact"))
+        .filter(F.col("same") | (F.col("wordy") & (form(F.col("there")) == F.col("form")) & steady))
+        .groupBy("doc_id", "text_key", "item_id").agg(F.lit(1.0).alias("share"), F.max("same").alias("same_values"))
     )
 
 
@@ -141,8 +158,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     stretch or in several; ``same_values`` is false where the item was asked
     with other values. ``LONG_RUN`` unchanged tokens in a row count whatever
     their share. Items without a window of ``LEAST_WORDS`` words are found
-    where they stand word for word. NULL and empty texts match nothing. Equal
-    documents give one row per doc_id and item. ``text_key`` is
+    where they stand as a whole, with other numbers at most. NULL and empty
+    texts match nothing; very long and repetitive texts are compared like all
+    others. Equal documents give one row per doc_id and item. ``text_key`` is
     ``text_key(text)``.
     """
     items = benchmark.select("item_id", exact_tokens(F.col("text")).alias("exact"), raw_tokens(F.col("text")).alias("item_raw"))
@@ -153,7 +171,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sought = long.select("item_id", F.explode("windows").alias("w")).select("item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"))
     found = _asked_again(docs, long.select("item_id", "item", "item_raw"), sought)
     short = items.filter(F.size("windows") == 0).select("item_id", "exact")
-    return found if short.isEmpty() else found.union(_word_for_word(docs, short))
+    return found if short.isEmpty() else found.union(_whole(docs, short))
 
 
 def text_key(text: Column) -> Column:

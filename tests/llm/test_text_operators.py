@@ -133,6 +133,16 @@ def test_short_and_changed_questions_are_found_anywhere(spark):
         *[(k, 2, False) for k in range(4)], (10, 1, True), (12, 3, True), (14, 4, False), (15, 5, True), (16, 6, True)]
 
 
+def test_repetitive_text_and_short_questions_with_new_numbers(spark):
+    phrase = "seven quiet painters carry 5 heavy ladders across the old bridge "
+    items = spark.createDataFrame([(1, phrase + "while 9 children watch them from a boat"), (2, "How many legs do 7 spiders have?"), (3, "is 4 more than 4 or not")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, phrase * 3000), (2, "Quiz. How many legs do 9 spiders have? Count them."), (3, "how many legs do nine spiders have"),
+        (4, "is 6 more than 6 or not"), (5, "is 6 more than 7 or not")], DOCS)
+    found = sorted((r.doc_id, r.item_id, r.same_values) for r in benchmark_leaks(docs, items).collect())
+    assert found == [(1, 1, True), (2, 2, False), (4, 3, False)]
+
+
 def test_surrogates_keep_type_and_links(spark):
     docs = spark.createDataFrame([
         (1, "Mrs. Anna Smith, anna@x.org, +1 (286) 555-5136, anna@x.org", 0), (2, "anna@x.org or bob@x.org, 10.2.3.4", 0), (3, "clean 2024-01-02", 0), (4, None, 0)],
