@@ -2,7 +2,8 @@
 
 from conftest import rows
 
-from lodgeflow.operators.calendar import calendar_changes, check_calendar_horizon, neighbourhood_months
+from lodgeflow.operators.calendar import bookable_windows, calendar_changes, check_calendar_horizon, neighbourhood_months
+from lodgeflow.operators.reviews import neighbourhood_review_words
 from lodgeflow.plans.etl import Warehouse, read_table
 from lodgeflow.plans.refresh import load_exports
 from lodgeflow.plans.specs import CALENDAR, LISTINGS, REVIEWS
@@ -45,3 +46,19 @@ def test_refresh_replaces_exports_and_reports_each_merge(spark, scratch):
     later = {"listings": table(LISTINGS, [home("1", "new"), home("2", "b")]), "calendar": table(CALENDAR, [night("1", "2026-11-01"), night("2", "2026-11-01"), night("2", "2026-11-02")])}
     assert rows(load_exports(spark, house, later, 2)) == [("calendar", 2, 3, 2, 1, 4), ("listings", 2, 2, 1, 1, 2)]
     assert {r.name for r in read_table(spark, house, LISTINGS.table).collect()} == {"new", "b"}
+
+
+def test_free_runs_need_room_for_the_minimum_stay(spark):
+    days = [("1", "2026-12-30", "t", "9"), ("1", "2026-12-31", "t", "2"), ("1", "2027-01-01", "t", "x"), ("1", "2027-01-02", "t", "1"), ("1", "2027-01-02", "f", "1"),
+            ("1", "2027-01-03", "t", "2"), ("1", "2027-02-30", "t", "1"), ("1", "soon", "t", "1"), ("2", "2027-01-01", "t", "9" * 50), ("2", "2027-01-03", "t", "0" * 50)]
+    got = bookable_windows(spark.createDataFrame(days + days, "listing_id string, date string, available string, minimum_nights string"))
+    assert rows(got) == [("1", "2026-12-30", "2027-01-01", 3, True), ("1", "2027-01-03", "2027-01-03", 1, False),
+                         ("2", "2027-01-01", "2027-01-01", 1, False), ("2", "2027-01-03", "2027-01-03", 1, True)]
+
+
+def test_review_words_by_neighbourhood(spark):
+    homes = spark.createDataFrame([("1", "harlem"), ("1", "chelsea"), ("2", "soho")], "id string, neighbourhood string")
+    # made-up reviews
+    reviews = [("1", "a", "Great, great place!"), ("1", "a", "Great, great place!"), ("1", "b", ""), ("2", "c", "great"), ("3", "d", "Noisy")]
+    got = neighbourhood_review_words(homes, spark.createDataFrame(reviews, "listing_id string, id string, comments string"))
+    assert rows(got) == sorted([("harlem", "great", 1, 0.5, 1.0), ("harlem", "place", 1, 0.5, 2.0), ("soho", "great", 1, 1.0, 2.0), ("", "noisy", 1, 1.0, 4.0)], key=repr)
