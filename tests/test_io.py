@@ -2,6 +2,7 @@ import os
 
 import pytest
 from conftest import rows
+from pyspark.sql import functions as F
 
 from lodgeflow.operators.rows import blanks_to_empty
 from lodgeflow.plans.specs import CALENDAR, REVIEWS
@@ -159,3 +160,10 @@ def test_a_data_file_without_rows_counts_as_a_file(spark, scratch):
     spark.range(0).coalesce(1).write.mode("append").parquet(version)
     got = data_file_manifest(spark, {"t": f"{scratch}/t"}).first()
     assert (got.file_count, got.row_count) == (3, 10)
+
+
+def test_large_exports_land_compressed_in_several_files(spark, scratch):
+    folder = land_raw_csv(spark.range(0, 300_000, 1, 1).select(F.col("id").cast("string")), scratch, "numbers")
+    files = [name for name in os.listdir(folder) if name.startswith("part-")]
+    assert len(files) == 2 and all(name.endswith(".csv.gz") for name in files)
+    assert scan_raw_csv(spark, scratch, "numbers", ["id"]).distinct().count() == 300_000
