@@ -163,7 +163,7 @@ def test_a_data_file_without_rows_counts_as_a_file(spark, scratch):
 
 
 def test_large_exports_land_compressed_in_several_files(spark, scratch):
-    folder = land_raw_csv(spark.range(0, 300_000, 1, 1).select(F.col("id").cast("string")), scratch, "numbers")
+    folder = land_raw_csv(spark.range(0, 300_000, 1, 1).select(F.col("id").cast("string")), scratch, "numbers", compress=True)
     files = [name for name in os.listdir(folder) if name.startswith("part-")]
     assert len(files) == 2 and all(name.endswith(".csv.gz") for name in files)
     assert scan_raw_csv(spark, scratch, "numbers", ["id"]).distinct().count() == 300_000
