@@ -14,15 +14,15 @@ def neighbourhood_review_words(listings: DataFrame, reviews: DataFrame) -> DataF
     Both tables are cleaned; a review counts once whatever its copies, and a
     word once for each review. ``share`` is the part of the neighbourhood's
     reviews that hold the word, ``lift`` that share divided by the word's share
-    of all reviews. Reviews of unknown listings count under ``''``. Words are
-    counted by listing first, so no text moves to its neighbourhood.
+    of all reviews. Reviews of unknown listings count under ``''``. Every review
+    is placed before its words are counted, so a task holds one count for each
+    word of a neighbourhood, not for each word of every listing.
     """
     # The empty word stands for the review itself, so one pass counts words and reviews.
     words = F.array_distinct(F.concat(F.array(F.lit("")), F.split(normalize_text("comments"), " ")))
-    used = reviews.dropDuplicates(["id"]).select("listing_id", F.explode(words).alias("word")).groupBy("listing_id", "word").agg(F.count("*").alias("n"))
     homes = listings.groupBy(F.col("id").alias("listing_id")).agg(F.max("neighbourhood").alias("neighbourhood"))
-    placed = used.join(homes, "listing_id", "left").groupBy(F.coalesce("neighbourhood", F.lit("")).alias("neighbourhood"), "word").agg(F.sum("n").alias("reviews"))
-    counted = placed.withColumn("everywhere", F.sum("reviews").over(Window.partitionBy("word")))
+    placed = reviews.dropDuplicates(["id"]).join(homes, "listing_id", "left").select(F.coalesce("neighbourhood", F.lit("")).alias("neighbourhood"), F.explode(words).alias("word"))
+    counted = placed.groupBy("neighbourhood", "word").agg(F.count("*").alias("reviews")).withColumn("everywhere", F.sum("reviews").over(Window.partitionBy("word")))
     whole = counted.filter("word = ''").select("neighbourhood", F.col("reviews").alias("here"), F.col("everywhere").alias("all"))
     share = F.col("reviews") / F.col("here")
     return counted.filter("word <> ''").join(whole, "neighbourhood").select(
