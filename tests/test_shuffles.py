@@ -6,8 +6,8 @@ from conftest import rows
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.profiles import quarantine_rows
-from lodgeflow.operators.upsert import merge_gathered, merge_prepared, prepare_batch
-from lodgeflow.plans.etl import one_row_per_key
+from lodgeflow.operators.upsert import merge_gathered, merge_prepared, prepare_batch, split_by_batch
+from lodgeflow.plans.etl import divided, one_row_per_key, undivided
 from lodgeflow.plans.specs import CALENDAR
 
 SHAPE = ", ".join(f"{c} string" for c in CALENDAR.columns)
@@ -44,3 +44,24 @@ def test_repeated_rows_are_found_alike_when_gathered(spark):
     gathered = quarantine_rows(raw, "listing_id", broadcast_bytes=0, near=CALENDAR.near)
     assert rows(gathered) == rows(quarantine_rows(raw, "listing_id", broadcast_bytes=10**9))
     assert re.search(r"hashpartitioning\(listing_id#\d+, month#\d+", plan(gathered))
+
+
+def test_a_merge_leaves_rows_of_other_listings_where_they_are(spark):
+    stored = nights(spark, ("1", "2026-10-01"), ("1", "2026-10-02"), ("2", "2026-11-01"), ("3", "soon"))
+    batch = prepare_batch(nights(spark, ("1", "2026-10-02"), ("4", "2026-10-02"), price="$7.00"), CALENDAR.keys)
+    near, others = split_by_batch(stored, batch, 1000)
+    assert rows(near.select("listing_id", "date")) == [("1", "2026-10-01"), ("1", "2026-10-02")]
+    assert rows(others.select("listing_id", "date")) == [("2", "2026-11-01"), ("3", "soon")]
+    assert "hashpartitioning" not in plan(others).split("InMemoryRelation")[0]
+    assert rows(merge_gathered(near, batch, ["listing_id"]).unionByName(others)) == rows(merge_prepared(stored, batch, 0))
+    whole, none = split_by_batch(stored, batch, 8)  # two listings take 16 bytes
+    assert none is None and rows(whole) == rows(stored)
+    batch.release()
+
+
+def test_shuffled_rows_carry_the_month_once(spark):
+    days = nights(spark, *[("1", day) for day in ("2026-10-14", "-14", "other", "other-14", "", "2026-10", "2026-10-14 ")])
+    table = CALENDAR.clean(days, dedupe=False)
+    short = divided(CALENDAR, table)
+    assert ("2026-10", "-14") in rows(short.select("month", "date")) and ("other", "-14") in rows(short.select("month", "date"))
+    assert rows(undivided(CALENDAR, short).select(*table.columns)) == rows(table)
