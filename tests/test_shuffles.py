@@ -46,6 +46,14 @@ def test_repeated_rows_are_found_alike_when_gathered(spark):
     assert re.search(r"hashpartitioning\(listing_id#\d+, month#\d+", plan(gathered))
 
 
+def test_only_rows_that_may_repeat_are_grouped_however_many_do(spark):
+    single = [(str(home), "2026-10-01") for home in range(2000)]
+    raw = nights(spark, *single, *[(str(home), "2026-10-02") for home in range(40)] * 2, ("", "soon"))
+    found = quarantine_rows(raw, "listing_id", broadcast_bytes=320)  # 40 repeated rows, places for 1,280
+    assert rows(found) == rows(quarantine_rows(raw, "listing_id", broadcast_bytes=0)) and found.count() == 41
+    assert "BroadcastHashJoin" in plan(found)
+
+
 def test_a_merge_leaves_rows_of_other_listings_where_they_are(spark):
     stored = nights(spark, ("1", "2026-10-01"), ("1", "2026-10-02"), ("2", "2026-11-01"), ("3", "soon"))
     batch = prepare_batch(nights(spark, ("1", "2026-10-02"), ("4", "2026-10-02"), price="$7.00"), CALENDAR.keys)
