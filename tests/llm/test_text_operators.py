@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lodgeflow.llm import jaccard, repeats
 from lodgeflow.llm.decontaminate import benchmark_leaks, without_leaks
 from lodgeflow.llm.jaccard import near_duplicates, one_of_each
 from lodgeflow.llm.mixing import fit_rates, mixed, with_rates
@@ -72,6 +73,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert kept == {c for _, _, c in expected}
 
 
+def test_altered_copies_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(8)
+    base, rows = words(rng, 120, 10**6), []
+    for i in range(150):
+        copy = list(base)
+        for place in rng.sample(range(0, 120, 10), 3 + i % 3):
+            copy[place] = f"own{i}x{place}"
+        rows.append((i, " ".join(copy)))
+    compared, measured = [], jaccard._measured
+    monkeypatch.setattr(jaccard, "_measured", lambda pairs, profiles: compared.append(pairs.count()) or measured(pairs, profiles))
+    found = near_duplicates(spark.createDataFrame(rows, DOCS)).select("doc_id", "n_shingles", "component_id")
+    assert sorted(map(tuple, found.collect())) == components(rows)
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_unlike_texts_stay_whatever_their_ids(spark):
     a, b, c = (" ".join(words(random.Random(i), 40)) for i in range(3))
     rows = [(None, a), (None, b), (None, b + " end"), (5, a + " end"), (7, b), (7, c), (8, c + " end")]
