@@ -105,11 +105,8 @@ def test_empty_tables_give_no_rows(spark, scratch):
     assert toxicity_scores(none, labels, ["toxic"]).count() == 0
 
 
-def test_repeated_strings_match_counting_every_window(spark):
-    rng = random.Random(2)
-    rows = [(i, "".join(rng.choice("ab") for _ in range(rng.randrange(60)))) for i in range(200)] + [(900, None), (901, ""), (902, "xyzé" * 40), (902, "xyzé" * 40)]
-    length, expected = 12, []
-    texts = [(i, (t or "").encode()) for i, t in rows]
+def without_repeated_windows(rows, length):
+    texts, expected = [(i, (t or "").encode()) for i, t in rows], []
     seen = Counter(t[k : k + length] for _, t in texts for k in range(len(t) - length + 1))
     for i, t in texts:
         gone = bytearray(len(t))
@@ -118,8 +115,28 @@ def test_repeated_strings_match_counting_every_window(spark):
                 gone[k : k + length] = b"\1" * length
         spans = sum(1 for k, g in enumerate(gone) if g and not (k and gone[k - 1]))
         expected.append((i, len(t), sum(gone), spans, hashlib.sha256(bytes(b for b, g in zip(t, gone) if not g)).hexdigest()))
-    found = without_repeats(spark.createDataFrame(rows, DOCS), length).drop("kept")
-    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    return sorted(expected)
+
+
+def test_repeated_strings_match_counting_every_window(spark):
+    rng = random.Random(2)
+    rows = [(i, "".join(rng.choice("ab") for _ in range(rng.randrange(60)))) for i in range(200)] + [(900, None), (901, ""), (902, "xyzé" * 40), (902, "xyzé" * 40)]
+    found = without_repeats(spark.createDataFrame(rows, DOCS), 12).drop("kept")
+    assert sorted(map(tuple, found.collect())) == without_repeated_windows(rows, 12)
+
+
+def test_partly_equal_texts_are_not_spread_into_every_window(spark, monkeypatch):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    base, rows = letters(3_000), [(0, "ab" * 300)]
+    for i in range(1, 40):
+        start = rng.randrange(2_500)
+        rows.append((i, letters(150) + base[start : start + rng.randrange(150, 500)] + letters(150)))
+    sizes, stored = [], repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda df, label: sizes.append(df.count()) or stored(df, label))
+    found = without_repeats(spark.createDataFrame(rows, DOCS), 200).drop("kept")
+    assert sorted(map(tuple, found.collect())) == without_repeated_windows(rows, 200)
+    assert sum(sizes) < sum(len(t) for _, t in rows) / 5
 
 
 def test_questions_with_other_values_are_found(spark):
